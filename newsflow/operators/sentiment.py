@@ -92,8 +92,8 @@ class LexiconModel:
         return F.create_map(*entries)
 
     def logits(self, text: Column) -> Column:
-        """ARRAY<DOUBLE> of per-label logits for a text column."""
-        tokens = model_tokens(text, self.max_tokens)
+        """ARRAY<DOUBLE> of per-label logits for a text column (null text scores as empty)."""
+        tokens = model_tokens(F.coalesce(text, F.lit("")), self.max_tokens)
         if self.terms:
             lookup = self._term_map()
             hits = F.filter(F.transform(tokens, lambda t: F.try_element_at(lookup, t)), lambda h: h.isNotNull())
