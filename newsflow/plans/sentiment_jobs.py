@@ -180,3 +180,27 @@ def sentiment_upsert(
 def recent_cutoff(as_of: str | _dt.datetime = DEFAULT_AS_OF, seconds: int = 259_200) -> int:
     """Epoch seconds of the scoring job's lower bound."""
     return epoch_of(as_of) - seconds
+
+
+def model_sentiment_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    tokenizer_path: str,
+    labels: tuple[str, ...] = ("negative", "neutral", "positive"),
+    max_tokens: int = 512,
+) -> DataFrame:
+    """Score every stored document with an exported classifier and tokenizer on the executors.
+
+    Returns headline_summary, related, datetime, sentiment and score. When the
+    input arrives in fewer partitions than the cluster has cores (a few large
+    files), it is spread out first so that inference uses every core.
+    """
+    from newsflow.operators.transformer import OnnxModel, score_with_model
+
+    docs = project_news(news(spark, data_dir))
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores)
+    model = OnnxModel(model_path, tokenizer_path, tuple(labels), max_tokens)
+    return score_with_model(docs, model)
