@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.scoring import argmax_label, softmax_score
 from newsflow.functions.text import MAX_TOKENS, concat_text, model_tokens
+from newsflow.session import spread_for_cpu
 
 # Output labels in tie-break order: the first of equal logits wins.
 LABELS = ("negative", "neutral", "positive")
@@ -148,6 +149,8 @@ def score_news(
     """
     tmp = "__logits"
     labels = list(model.labels)
+    if not df.isStreaming:
+        df = spread_for_cpu(df)
     return (
         df.withColumn(tmp, model.logits(F.col(text_col)))
         .withColumn(label_col, argmax_label(tmp, labels))

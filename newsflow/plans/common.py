@@ -41,12 +41,22 @@ def scored_deduped_news(
     model: str = DEFAULT_MODEL,
     dated_symbols: bool = True,
 ) -> DataFrame:
-    """Deduplicated news, optionally restricted to dated rows with a symbol, scored."""
+    """Deduplicated news, optionally restricted to dated rows with a symbol, scored.
+
+    Scoring is per row, so every stored copy is scored where it is read and the
+    deduplication then moves only the narrow result (label, score, keys) through
+    the shuffle instead of the article text. The winner per article is the same
+    as when deduplicating first.
+    """
     lex = lexicon_model(spark, data_dir, model)
-    df = deduped_news(spark, data_dir, list(dict.fromkeys([*columns, "headline", "summary", "datetime", "related"])))
+    wanted = list(dict.fromkeys([*columns, "datetime", "related"]))
+    base = news(spark, data_dir).select(*dict.fromkeys(["_id", "id", "ingested_at", *wanted, "headline", "summary"]))
+    scored = score_news(with_headline_summary(base), lex)
+    narrow = scored.select(*dict.fromkeys(["_id", "id", "ingested_at", *wanted, "sentiment", "score"]))
+    df = first_copy_per_article(narrow)
     if dated_symbols:
         df = dated_with_symbol(df)
-    return score_news(with_headline_summary(df), lex)
+    return df
 
 
 def write_counted(df: DataFrame, write, name: str) -> int:

@@ -19,7 +19,7 @@ from newsflow.functions.text import (
 from newsflow.functions.time import epoch_seconds, utc_day_of_epoch
 from newsflow.operators.news import NEWS_COLUMNS, dated_with_symbol, first_copy_per_article
 from newsflow.plans.common import news
-from newsflow.session import work_dir
+from newsflow.session import spread_for_cpu, work_dir
 from newsflow.sources import collections
 
 STRING_COLUMNS = ("_id", "category", "headline", "summary", "related", "source", "url", "image", "extra")
@@ -138,7 +138,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncation_report(spark: SparkSession, data_dir: str, limit: int = MAX_TOKENS) -> DataFrame:
     """Per symbol, texts longer than the model's token limit and the tokens it ignores."""
-    df = news(spark, data_dir).select("related", "headline", "summary")
+    df = spread_for_cpu(news(spark, data_dir).select("related", "headline", "summary"))
     df = df.select(symbol_of("related").alias("symbol"), token_count(concat_text("headline", "summary")).alias("n"))
     over = F.greatest(F.col("n") - F.lit(limit), F.lit(0))
     return df.groupBy("symbol").agg(

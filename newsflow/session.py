@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL options that the jobs' semantics depend on.
 _REQUIRED_CONF = {
@@ -32,6 +32,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work.
+
+    Only when the input arrives in fewer partitions than the cluster has cores,
+    as with one large file holding a single row group. Large inputs already have
+    many splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
