@@ -1,14 +1,14 @@
-"""Connected components of documents linked through shared keys.
-
-The graph is bipartite: documents on one side, link keys (an article id, a URL, a
-normalised headline) on the other. Labels start as each document's own id and
-are propagated by minimum, document -> key -> document, until no label changes.
-Each round is two aggregations and two equi-joins; a key shared by a third of
-all documents is combined map-side in the aggregations and split by adaptive
-skew handling in the joins. Labels are checkpointed every round (to the shared
-checkpoint folder) so lineage stays short and a lost executor recomputes one
-round, not all of them. The loop ends only when the labelling is stable, so the
-components are complete.
+"""Connected components of linked nodes, in a number of rounds logarithmic in the longest chain.
+
+Links are rewritten until every node points straight at the smallest node of its
+component. Each round does two rewrites: a node hands its larger neighbours to the
+smallest node it knows, then does the same for its smaller neighbours. Long chains
+so shrink by a factor per round instead of one link per round.
+
+Both rewrites are one aggregation (combined inside each task) and one equi-join, so
+a node with a third of all links is combined before the shuffle and split by
+adaptive skew handling in the join. Links are checkpointed every round to the shared
+checkpoint folder: lineage stays short and a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -23,27 +23,60 @@ from newsflow.session import checkpoint_dir
 log = logging.getLogger("newsflow")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Attach every larger neighbour of a node to the smallest node it knows."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Attach a node and its smaller neighbours to the smallest of them; ``links`` have a > b."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Component (its smallest node) of every node that occurs in ``links``.
+
+    ``links`` has two columns of one type, the ends of a link; direction, repeats
+    and links of a node to itself do not matter; rows with a null end are ignored.
+    Returns ``node, component``.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    ends = links.select(a.alias("a"), b.alias("b")).where("a is not null and b is not null").checkpoint()
+    now = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before, round_no = None, 0
+    while True:
+        now = _smaller_to_smallest(_to_smallest(now)).checkpoint()
+        state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        round_no += 1
+        log.info("components round %d: %d links", round_no, state[0])
+        if state == before:
+            break
+        before = state
+    alone = ends.select(F.explode(F.array("a", "b")).alias("node"))
+    found = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (
+        alone.select("node", F.col("node").alias("component"))
+        .unionByName(found)
+        .groupBy("node")
+        .agg(F.min("component").alias("component"))
+    )
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest node id in the component) for every node.
 
-    ``edges`` has columns ``node, key``; ``nodes`` has column ``node`` (every node,
-    including those without edges). Returns ``node, component``.
+    ``edges`` has columns ``node, key``: nodes with a common key are linked.
+    ``nodes`` has column ``node`` (every node, including those without edges).
+    Returns ``node, component``.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for round_no in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        pulled = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        updated = (
-            labels.join(pulled, "node", "left")
-            .select("node", F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = updated.where("changed").count()
-        labels = updated.select("node", "label")
-        log.info("components round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.select("node", "key").where("key is not null")
+    first = edges.groupBy("key").agg(F.min("node").alias("first"))
+    labels = linked_components(edges.join(first, "key").select("node", "first"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
