@@ -173,7 +173,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
         read = lambda x: np.frombuffer(x, "<u4")
         return pd.Series([ordered_similarity(read(a), read(b), similarity) >= similarity for a, b in zip(left, right)])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # One plan at every size: shingles are dealt by document, never joined to a broadcast list.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     tags = docs.select("doc_id", shingle_tags("text").alias("tags")).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     tags = stored(tags, "near-duplicate-shingles")
     return (

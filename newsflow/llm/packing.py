@@ -82,40 +82,42 @@ def best_fit(lengths: np.ndarray, keys: np.ndarray, capacity: int) -> tuple[np.n
 
 
 def _packed(items: DataFrame, tasks: int, capacity: int) -> DataFrame:
-    """Add ``bin`` and ``at`` (offset in the bin) to items with ``key, length``."""
+    """Add ``_bin`` and ``_at`` (offset in the bin) to items with ``_key, length``."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = [b for b in batches if len(b)]
         if own:
             whole = pd.concat(own, ignore_index=True)
-            bins, offsets = best_fit(whole["length"].to_numpy(np.int64), whole["key"].to_numpy(np.int64), capacity)
-            yield whole.assign(bin=bins, at=offsets)
+            bins, offsets = best_fit(whole["length"].to_numpy(np.int64), whole["_key"].to_numpy(np.int64), capacity)
+            yield whole.assign(_bin=bins, _at=offsets)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
-    return items.repartition(tasks, "key").mapInPandas(pack, f"{schema}, bin long, at long")
+    return items.repartition(tasks, "_key").mapInPandas(pack, f"{schema}, _bin long, _at long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, whose ``length`` is 1 to ``capacity``.
 
-    The pieces of a sequence follow each other without gaps from offset 0. Repeated rows
-    are packed as often as they occur.
+    The pieces of a sequence follow each other without gaps from offset 0. Repeated rows are
+    packed as often as they occur. Columns of the added names are replaced; names with a
+    leading underscore are for internal use.
     """
     ship_package(pieces.sparkSession)
-    items = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "pieces-to-pack")
+    pieces = pieces.drop("sequence_id", "offset")
+    items = stored(pieces.withColumn("_key", F.monotonically_increasing_id()), "pieces-to-pack")
     left = items.count()
     packed = stored(_packed(items, -(-left // PIECES_PER_TASK) or 1, capacity), "packed-pieces")
-    result = packed.select(*pieces.columns, F.col("bin").alias("sequence_id"), F.col("at").alias("offset"))
-    filled = packed.groupBy("bin").agg(F.sum("length").alias("length"))
+    result = packed.select(*pieces.columns, F.col("_bin").alias("sequence_id"), F.col("_at").alias("offset"))
+    filled = packed.groupBy("_bin").agg(F.sum("length").alias("length"))
     while left > PIECES_PER_TASK:
-        open_bins = stored(filled.where(F.col("length") < capacity).select(F.col("bin").alias("key"), "length"), "open-sequences")
+        open_bins = stored(filled.where(F.col("length") < capacity).select(F.col("_bin").alias("_key"), "length"), "open-sequences")
         left = open_bins.count()
         merged = stored(_packed(open_bins, -(-left // PIECES_PER_TASK) or 1, capacity), "merged-sequences")
-        moves = merged.select(F.col("key").alias("sequence_id"), "bin", "at")
+        moves = merged.select(F.col("_key").alias("sequence_id"), "_bin", "_at")
         result = result.join(moves, "sequence_id", "left").select(
-            *pieces.columns, F.coalesce("bin", "sequence_id").alias("sequence_id"), (F.col("offset") + F.coalesce("at", F.lit(0))).alias("offset")
+            *pieces.columns, F.coalesce("_bin", "sequence_id").alias("sequence_id"), (F.col("offset") + F.coalesce("_at", F.lit(0))).alias("offset")
         )
-        filled = merged.groupBy("bin").agg(F.sum("length").alias("length"))
+        filled = merged.groupBy("_bin").agg(F.sum("length").alias("length"))
         if left - filled.count() < LEAST_SAVING * left:
             break
     return result

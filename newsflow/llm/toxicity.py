@@ -88,9 +88,14 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
     correlation, given the label, with the other voters.
     """
     fires, says = votes == 1, votes >= 0
-    share = np.ones(votes.shape[1])
-    # Start from the voters' majority: more firing voters, likelier label 1.
-    p = np.where(fires.any(axis=1), 0.5 + 0.49 * (fires.sum(axis=1) - 1) / max(1, votes.shape[1] - 1), prior / 4)
+    # Voters that are nearly copies of each other start with one voice together.
+    rest = fires - fires.mean(axis=0)
+    size = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+    share = 1 / np.maximum(1, (np.clip((rest.T @ rest) / np.outer(size, size), 0, 1) ** 8).sum(axis=0))
+    # Start from the voters' agreement, so that the share of label 1 is near the prior.
+    voices = fires @ share
+    middle = max(np.quantile(voices, 1 - prior), 0.5 * share.min())
+    p = voices**2 / (voices**2 + middle**2)
     for step in range(rounds):
         rates = []
         for q, base in ((p, 0.6), (1 - p, 0.02)):
@@ -133,7 +138,7 @@ def _fit_linear(rows: np.ndarray, cols: np.ndarray, n: int, width: int, target:
     return seen_w, float(seen_b)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, max_features: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000, max_features: int = 20_000) -> ToxicityModel:
     """Fit the label model and the classifier.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (0 or 1; null rows are
@@ -187,15 +192,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000,
             for text, label in zip(batch["text"], batch["toxic"]):
                 own = text_features(text)
                 induced = np.bincount((own[np.isin(own, sure)] % np.uint64(VOTER_GROUPS)).astype(int), minlength=VOTER_GROUPS) > 0
-                out.append(([int(label), *map(int, _insult_voters((text or "").lower())), *map(int, induced)], np.flatnonzero(np.isin(features, own)).tolist()))
+                out.append(([int(label), *map(int, _insult_voters((text or "").lower())), *map(int, induced)], np.flatnonzero(np.isin(features, own)).astype(np.int32).tobytes()))
             yield pd.DataFrame(out, columns=["votes", "features"])
 
-    seen = sample.orderBy("doc_id").mapInPandas(vote, "votes array<int>, features array<int>").toPandas() if n else pd.DataFrame({"votes": [], "features": []})
+    seen = sample.orderBy("doc_id").mapInPandas(vote, "votes array<int>, features binary").toPandas() if n else pd.DataFrame({"votes": [], "features": []})
     if seen.empty:
         return ToxicityModel(seeds[np.argsort(seeds)], np.full(len(seeds), 4.0), -3.0)
     posterior, _ = label_model(np.array(seen["votes"].tolist()), base)
-    rows = np.repeat(np.arange(len(seen)), [len(x) for x in seen["features"]])
-    cols = np.concatenate([np.asarray(x, np.int64) for x in seen["features"]]).astype(np.int64)
+    rows = np.repeat(np.arange(len(seen), dtype=np.int32), [len(x) // 4 for x in seen["features"]])
+    cols = np.frombuffer(b"".join(seen["features"]), np.int32)
     weights, bias = _fit_linear(rows, cols, len(seen), len(features), posterior)
     return ToxicityModel(features, weights, bias)
 
