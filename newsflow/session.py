@@ -21,6 +21,8 @@ _REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Batches of long texts must fit a Python worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
