@@ -146,9 +146,11 @@ def array_field(v: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(f).startswith("ARRAY"), F.try_variant_get(f, "$", "array<variant>"))
 
 
-def to_json_text(v: Column) -> Column:
-    """JSON text of a VARIANT value."""
-    return F.to_json(v)
+def content_digest(v: Column) -> Column:
+    """SHA-256 of a VARIANT value; equal for equal values, whatever their key order or number spelling."""
+    parts = F.regexp_extract_all(F.to_json(v), F.lit(r'"(?:[^"\\]|\\.)*"|-?[0-9][-+.eE0-9]*|[^"0-9-]+'), F.lit(0))
+    number = lambda t: F.coalesce(t.try_cast("decimal(38,12)").cast("string"), t.try_cast("double").cast("string"), t)
+    return F.sha2(F.array_join(F.transform(parts, lambda t: F.when(t.rlike("^[-0-9]"), number(t)).otherwise(t)), ""), 256)
 
 
 def encode_record(struct_col: Column) -> Column:

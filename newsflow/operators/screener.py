@@ -52,7 +52,7 @@ def quote_count(doc: str = "doc") -> F.Column:
 
 def first_quote_symbol(doc: str = "doc") -> F.Column:
     """Symbol string of the first element of ``quotes``, else null."""
-    first = F.element_at(array_field(F.col(doc), "quotes"), 1)
+    first = F.try_element_at(array_field(F.col(doc), "quotes"), F.lit(1))
     return string_field(first, "symbol")
 
 

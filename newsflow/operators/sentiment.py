@@ -15,6 +15,7 @@ A sentiment model is a label list plus a way to turn a batch of texts into logit
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.scoring import argmax_label, softmax_score
 from newsflow.functions.text import MAX_TOKENS, concat_text, model_tokens
-from newsflow.session import spread_for_cpu
 
 # Output labels in tie-break order: the first of equal logits wins.
 LABELS = ("negative", "neutral", "positive")
@@ -37,12 +37,12 @@ DEFAULT_MODEL = "lex-a"
 
 @dataclass(frozen=True)
 class LexiconModel:
-    """A word-count sentiment model: per-label bias and term weights."""
+    """A word-count sentiment model: a bias per label, and a weight per label for each term."""
 
     name: str
     labels: tuple[str, ...] = LABELS
     bias: tuple[float, ...] = (0.0, 0.0, 0.0)
-    terms: dict[str, tuple[int, float]] = field(default_factory=dict)
+    terms: dict[str, tuple[float, ...]] = field(default_factory=dict)
     max_tokens: int = MAX_TOKENS
 
     @classmethod
@@ -74,7 +74,7 @@ class LexiconModel:
             )
         index = {label: i for i, label in enumerate(labels)}
         bias = [0.0] * len(labels)
-        terms: dict[str, tuple[int, float]] = {}
+        terms: dict[str, list[float]] = {}
         for r in rows:
             if r["label"] not in index or r["weight"] is None:
                 continue
@@ -82,51 +82,39 @@ class LexiconModel:
             if r["term"] is None:
                 bias[i] = float(r["weight"])
             else:
-                terms[r["term"]] = (i, float(r["weight"]))
-        return cls(name=name, labels=tuple(labels), bias=tuple(bias), terms=terms)
+                terms.setdefault(r["term"], [0.0] * len(labels))[i] = float(r["weight"])
+        return cls(name=name, labels=tuple(labels), bias=tuple(bias), terms={t: tuple(w) for t, w in terms.items()})
 
-    def _term_map(self) -> Column:
-        entries = []
-        for term in sorted(self.terms):
-            i, w = self.terms[term]
-            entries += [F.lit(term), F.struct(F.lit(i).alias("i"), F.lit(w).cast("double").alias("w"))]
-        return F.create_map(*entries)
+    def _hits(self, tokens: Column) -> Column:
+        """The tokens that are terms, by a hash lookup."""
+        return F.filter(tokens, lambda t: t.isin(sorted(self.terms)))
 
     def logits(self, text: Column) -> Column:
-        """ARRAY<DOUBLE> of per-label logits for a text column (null text scores as empty)."""
-        tokens = model_tokens(F.coalesce(text, F.lit("")), self.max_tokens)
-        if self.terms:
-            lookup = self._term_map()
-            hits = F.filter(F.transform(tokens, lambda t: F.try_element_at(lookup, t)), lambda h: h.isNotNull())
-        else:
-            hits = None
-        out = []
-        for i, b in enumerate(self.bias):
-            if hits is None:
-                out.append(F.lit(float(b)))
-                continue
-            summed = F.aggregate(hits, F.lit(0.0).cast("double"), _label_adder(i))
-            out.append(F.lit(float(b)) + summed)
-        return F.array(*out)
+        """ARRAY<DOUBLE> of per-label logits for a text column (null text scores as empty).
+
+        Few tokens are terms, so only those reach the slower search for their weights.
+        """
+        if not self.terms:
+            return F.array(*[F.lit(float(b)) for b in self.bias])
+        hits = self._hits(model_tokens(F.coalesce(text, F.lit("")), self.max_tokens))
+        # One literal for all weights: the optimizer turns it into a map once, not term by term.
+        weights = F.from_json(F.lit(json.dumps(self.terms)), "map<string, array<double>>")
+        found = F.transform(hits, lambda t: F.element_at(weights, t))
+        return F.array(*[F.lit(float(b)) + F.aggregate(found, F.lit(0.0), _label_adder(i)) for i, b in enumerate(self.bias)])
 
     def hit_terms(self, text: Column) -> Column:
         """ARRAY<STRING> of the lexicon terms among the model's tokens, repeats kept."""
-        tokens = model_tokens(text, self.max_tokens)
         if not self.terms:
             return F.array().cast("array<string>")
-        lookup = self._term_map()
-        return F.filter(tokens, lambda t: F.try_element_at(lookup, t).isNotNull())
+        return self._hits(model_tokens(text, self.max_tokens))
 
     def term_label(self) -> dict[str, str]:
-        """Each term's label name."""
-        return {t: self.labels[i] for t, (i, _) in self.terms.items()}
+        """The label that each term speaks for most."""
+        return {t: self.labels[w.index(max(w, key=abs))] for t, w in self.terms.items()}
 
 
 def _label_adder(i: int):
-    def add(acc: Column, h: Column) -> Column:
-        return acc + F.when(h["i"] == F.lit(i), h["w"]).otherwise(F.lit(0.0))
-
-    return add
+    return lambda total, weights: total + weights[i]
 
 
 def score_columns(model: LexiconModel, text: Column) -> tuple[Column, Column]:
@@ -149,8 +137,6 @@ def score_news(
     """
     tmp = "__logits"
     labels = list(model.labels)
-    if not df.isStreaming:
-        df = spread_for_cpu(df)
     return (
         df.withColumn(tmp, model.logits(F.col(text_col)))
         .withColumn(label_col, argmax_label(tmp, labels))

@@ -63,10 +63,10 @@ def write_counted(df: DataFrame, write, name: str) -> int:
     """Run ``write(df_observed)`` and return the number of rows it wrote.
 
     The count is taken with ``observe`` during the write itself, so the input is
-    not computed twice.
+    not computed twice. ``write`` returns False if it wrote nothing.
     """
     obs = Observation(name)
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    rows = obs.get.get("rows", 0) if obs.get else 0
+    skipped = write(df.observe(obs, F.count(F.lit(1)).alias("rows"))) is False
+    rows = 0 if skipped else int(obs.get["rows"])
     log.info("%s: wrote %d rows", name, rows)
-    return int(rows)
+    return rows

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsflow.functions.json import content_digest
 from newsflow.functions.time import timestamp_literal, utc_day_of_ts, utc_hour_of_ts
 from newsflow.operators.ranking import top_k_per_group
 from newsflow.operators.screener import first_quote_symbol, poll_reject_reason, quote_count, quotes, valid_polls
@@ -45,13 +46,14 @@ def screener_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unchanged_snapshot_drop(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Drop snapshots equal (as parsed JSON) to the previous valid snapshot of their list.
 
-    Bodies are compared through their canonical VARIANT JSON, so key order and
-    number spelling do not matter. Each kept poll reports ``n_repeats``, the
+    Bodies are compared by a digest of their content, so key order and number
+    spelling do not matter, and only digests are sorted by time. Each kept poll reports ``n_repeats``, the
     dropped polls that follow it. The kept snapshots are written as the
     deduplicated ``market_screen`` collection.
     """
     root = store_root or work_dir(spark, "store")
-    v = valid_polls(polls(spark, data_dir)).withColumn("canon", F.to_json("doc"))
+    valid = valid_polls(polls(spark, data_dir))
+    v = valid.select("poll_id", "list", "fetched_at", content_digest(F.col("doc")).alias("canon"))
     day = utc_day_of_ts("fetched_at")
     with_prev = with_previous(v, ["list"], ["fetched_at", "poll_id"], day, ["canon"])
     flagged = with_prev.withColumn(
@@ -60,7 +62,8 @@ def unchanged_snapshot_drop(spark: SparkSession, data_dir: str, store_root: str
     numbered = with_running_count(flagged, ["list"], ["fetched_at", "poll_id"], day, F.col("kept"), "run")
     repeats = numbered.where(~F.col("kept")).groupBy("list", "run").agg(F.count(F.lit(1)).alias("n_repeats"))
     kept = numbered.where("kept").join(repeats, ["list", "run"], "left")
-    out = kept.select("poll_id", "list", "fetched_at", F.coalesce("n_repeats", F.lit(0)).alias("n_repeats"), "body")
+    out = kept.select("poll_id", "list", "fetched_at", F.coalesce("n_repeats", F.lit(0)).alias("n_repeats"))
+    out = out.join(valid.select("poll_id", "body"), "poll_id")
     out.write.mode("overwrite").parquet(f"{root}/market_screen_dedup")
     return spark.read.parquet(f"{root}/market_screen_dedup").select("poll_id", "list", "fetched_at", "n_repeats")
 

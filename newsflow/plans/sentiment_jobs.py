@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.time import epoch_of, timestamp_literal, to_utc
+from newsflow.functions.time import to_utc
 from newsflow.operators.news import latest_copy_per_article, project_news, recent_filter
 from newsflow.operators.sentiment import DEFAULT_MODEL, score_news, with_headline_summary
 from newsflow.operators.sentiment import score_text as score_text_op
@@ -71,7 +71,7 @@ def news_sentiment_job(
     root = _store(spark, store_root)
     wid = write_id or uuid.uuid4().hex
     scored = score_recent_news(spark, data_dir, as_of, model)
-    write_counted(scored, lambda d: collections.append(d, root, SENTIMENT_COLLECTION, wid), SENTIMENT_COLLECTION)
+    write_counted(scored, lambda d: collections.append(d, root, SENTIMENT_COLLECTION, wid, replace_write=True), SENTIMENT_COLLECTION)
     written = collections.read(spark, root, SENTIMENT_COLLECTION, keep_write_id=True)
     written = written.where(F.col(collections.WRITE_ID) == wid).drop(collections.WRITE_ID)
     for row in written.limit(PREVIEW_ROWS).collect():
@@ -108,30 +108,31 @@ def incremental_sentiment(
     """Score documents stored after the high-water mark, append them, advance the mark.
 
     ``mark=None`` resumes from the mark stored by the previous run. The write id is
-    derived from the mark, so a rerun from the same mark replaces its own rows
-    instead of adding copies. The new mark (the largest ``ingested_at`` read) is
-    stored only after the write has committed.
+    derived from the mark: a rerun from the same mark replaces its own rows, and those of
+    runs from later marks, which it covers. The new mark (the largest ``ingested_at``
+    read, in microseconds) is stored only after the write has committed.
     """
     root = _store(spark, store_root)
-    mark_file = f"{root}/_marks/incremental_sentiment"
+    name, mark_file = "sentiment_incremental", f"{root}/_marks/incremental_sentiment"
     if mark is None:
-        stored = read_text(spark, mark_file)
-        mark = stored.strip() if stored else "1970-01-01T00:00:00Z"
-    mark_dt = to_utc(mark)
-    micros = int(mark_dt.timestamp() * 1_000_000)
+        micros = int(read_text(spark, mark_file) or 0)
+    else:
+        micros = round(to_utc(mark).timestamp() * 1_000_000)
     lex = lexicon_model(spark, data_dir, model)
-    batch = news(spark, data_dir).where(F.col("ingested_at") > timestamp_literal(mark_dt))
+    batch = news(spark, data_dir).where(F.col("ingested_at") > F.timestamp_micros(F.lit(micros)))
     scored = score_news(with_headline_summary(batch), lex).select(
         "_id", "headline_summary", "related", "datetime", "sentiment", "score", "ingested_at"
     )
     wid = f"after-{micros}"
-    collections.append(scored, root, "sentiment_incremental", wid)
-    written = collections.read(spark, root, "sentiment_incremental", keep_write_id=True).where(
-        F.col(collections.WRITE_ID) == wid
-    )
-    top = written.agg(F.max("ingested_at").alias("m")).collect()[0]["m"]
+    collections.append(scored, root, name, wid, replace_write=True)
+    stored = collections.read(spark, root, name, schema=scored.schema, keep_write_id=True)
+    for (other,) in stored.select(collections.WRITE_ID).distinct().collect():
+        if int(other.removeprefix("after-")) > micros:
+            collections.append(scored.limit(0), root, name, other, replace_write=True)
+    written = stored.where(F.col(collections.WRITE_ID) == wid)
+    top = written.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if top is not None:
-        write_text(spark, mark_file, to_utc(top).isoformat())
+        write_text(spark, mark_file, str(top))
     return written.drop(collections.WRITE_ID, "ingested_at")
 
 
@@ -177,11 +178,6 @@ def sentiment_upsert(
     )
 
 
-def recent_cutoff(as_of: str | _dt.datetime = DEFAULT_AS_OF, seconds: int = 259_200) -> int:
-    """Epoch seconds of the scoring job's lower bound."""
-    return epoch_of(as_of) - seconds
-
-
 def model_sentiment_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -192,15 +188,10 @@ def model_sentiment_scoring(
 ) -> DataFrame:
     """Score every stored document with an exported classifier and tokenizer on the executors.
 
-    Returns headline_summary, related, datetime, sentiment and score. When the
-    input arrives in fewer partitions than the cluster has cores (a few large
-    files), it is spread out first so that inference uses every core.
+    Returns headline_summary, related, datetime, sentiment and score.
     """
     from newsflow.operators.transformer import OnnxModel, score_with_model
 
     docs = project_news(news(spark, data_dir))
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        docs = docs.repartition(cores)
     model = OnnxModel(model_path, tokenizer_path, tuple(labels), max_tokens)
     return score_with_model(docs, model)

@@ -95,7 +95,7 @@ def topic_read_from_time(
     decoded = decode_messages(messages_from_time(log, start))
     out = decoded.select("partition", "offset", "status", F.to_json("doc").alias("doc"))
     wid = f"from-{int(timestamp_to_micros(start))}"
-    collections.append(out, root, f"{topic}_reread", wid)
+    collections.append(out, root, f"{topic}_reread", wid, replace_write=True)
     back = collections.read(spark, root, f"{topic}_reread", keep_write_id=True).where(
         F.col(collections.WRITE_ID) == wid
     )

@@ -1,13 +1,9 @@
 """Collections on files: an append-only bag of rows per collection.
 
 Layout: ``<root>/<collection>/write_id=<id>/part-*.parquet``. Each write goes under
-its own write id. Writing an id that already committed is a no-op, so replaying a
-micro-batch or retrying a job step adds nothing; a new id appends. Readers see the
-union of all committed writes.
-
-The same functions take a ``fmt`` and ``options`` for document stores that have a
-Spark connector (for example ``format("mongodb")``); there the write id becomes a
-column and the connector's own upsert options give the same replay safety.
+its own write id; a new id appends. A streaming micro-batch that is replayed finds its id
+committed and adds nothing. A batch job that runs again replaces what it wrote under its
+id. Readers see the union of all committed writes.
 """
 
 from __future__ import annotations
@@ -31,14 +27,16 @@ def append(
     write_id: str,
     partition_by: list[str] | None = None,
     compression: str = "snappy",
+    replace_write: bool = False,
 ) -> bool:
     """Append ``df`` to a collection under ``write_id``.
 
-    Returns False, writing nothing, when that write id has already committed.
+    When that write id has already committed, ``replace_write`` puts ``df`` in its place;
+    otherwise nothing is written and the result is False.
     """
     target = f"{collection_path(root, collection)}/{WRITE_ID}={write_id}"
     spark = df.sparkSession
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if not replace_write and path_exists(spark, f"{target}/_SUCCESS"):
         return False
     writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:

@@ -89,7 +89,7 @@ def test_url_domain(spark):
 
 
 def _model():
-    return LexiconModel(name="t", bias=(0.0, 0.5, 0.0), terms={"loss": (0, 1.0), "gain": (2, 1.0)})
+    return LexiconModel(name="t", bias=(0.0, 0.5, 0.0), terms={"loss": (1.0, 0.0, 0.0), "gain": (0.0, 0.0, 1.0)})
 
 
 def test_lexicon_scoring_counts_only_first_512_tokens(spark):
