@@ -43,6 +43,7 @@ LEET = str.maketrans("013457@$!", "oieastasi")
 
 PREFIX_BYTES = 7
 VOTER_GROUPS = 8
+SIZE_MARKS = np.arange(16, dtype=np.uint64)
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,14 @@ _ALL_INSULTS = frozenset(" ".join(INSULTS.values()).split())
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Distinct hashes of a text's words and word beginnings."""
+    """Distinct hashes of a text's words and word beginnings, and marks of its size.
+
+    Long texts hold more suspicious word beginnings by chance. There is a mark for each power of
+    two that the number of hashes reaches, so the classifier can weigh that.
+    """
     words, starts = word_hashes(text, PREFIX_BYTES)
-    return np.unique(np.concatenate([words, starts]))
+    found = np.unique(np.concatenate([words, starts]))
+    return np.concatenate([SIZE_MARKS[: max(0, len(found).bit_length() - 6)], found])
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -182,9 +188,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000,
         .toPandas()
     )
     seeds = np.array([word_hashes(w)[0] for w in sorted(_ALL_INSULTS)])
-    features = np.unique(np.concatenate([vocabulary["feature"].to_numpy(np.int64).view(np.uint64), seeds]))
+    features = np.unique(np.concatenate([vocabulary["feature"].to_numpy(np.int64).view(np.uint64), seeds, SIZE_MARKS]))
     # Words seen nearly only in toxic texts become voters, dealt out to several lists.
-    sure = np.sort(vocabulary.loc[vocabulary["lift"] >= 0.6, "feature"].to_numpy(np.int64).view(np.uint64))
+    sure = np.sort(vocabulary.loc[vocabulary["lift"] >= 0.8, "feature"].to_numpy(np.int64).view(np.uint64))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
