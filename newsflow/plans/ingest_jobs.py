@@ -10,12 +10,12 @@ was fetched.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.json import (
-    LANDED,
     field,
     int_field,
     is_object_text,
@@ -27,10 +27,9 @@ from newsflow.operators.news import ARTICLE_FIELDS
 from newsflow.operators.screener import poll_reject_reason
 from newsflow.plans.common import WATCHED_SYMBOLS
 from newsflow.session import work_dir
-from newsflow.sources import collections
 from newsflow.sources.tables import read_table, table_path
-from newsflow.sources.topics import publish
-from newsflow.streaming.drain import drain_topics, drained
+from newsflow.sources.topics import PUBLISH_ID, publish, read_topic
+from newsflow.streaming.drain import drain_topics, drained, landed
 
 log = logging.getLogger("newsflow")
 
@@ -58,6 +57,16 @@ def topic_drain_job(
     return out
 
 
+def _new_run() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def _publish_reported(messages: DataFrame, path: str, topic: str, run: str, **columns: str) -> None:
+    """Publish under the run's name and log what each partition received."""
+    for r in publish(messages, path, topic, publish_id=run, **columns).collect():
+        log.info("delivered %s messages to %s[%s]", r["n_messages"], r["topic"], r["partition"])
+
+
 def _string_or_text(v, name: str):
     """A field as text: strings as they are, other non-null JSON values as JSON text."""
     f = field(v, name)
@@ -81,6 +90,7 @@ def news_ingest_job(
     data_dir: str,
     symbols: tuple[str, ...] = WATCHED_SYMBOLS,
     store_root: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Replay recorded news responses for the watched symbols into the news collection.
 
@@ -88,6 +98,9 @@ def news_ingest_job(
     message per object element, published to topic ``news`` as UTF-8 JSON, and
     the topic is drained into the ``news`` collection. Other responses are written
     to ``news_fetch_rejects`` with their status. Returns the landed documents.
+
+    ``run_id`` names this run: a retry under the same name publishes nothing twice. The result
+    holds this run's documents only, whatever else the store holds.
     """
     root = store_root or work_dir(spark, "store")
     fetched = with_article_array(read_table(spark, data_dir, "news_fetches").where(F.col("symbol").isin(list(symbols))))
@@ -96,13 +109,10 @@ def news_ingest_job(
     ).parquet(f"{root}/news_fetch_rejects")
     arts = explode_articles(fetched.where(F.col("articles").isNotNull()), ["fetch_id", "requested_at"])
     messages = arts.select(F.encode(F.to_json("article"), "UTF-8").alias("value"), F.col("requested_at").alias("ts"))
-    topic_dir = f"{root}/topics/news"
-    report = publish(messages, topic_dir, "news", ts_col="ts")
-    for r in report.collect():
-        log.info("delivered %s messages to %s[%s]", r["n_messages"], r["topic"], r["partition"])
-    drain_topics(spark, topic_dir, ["news"], root, f"{root}/_checkpoints")
-    landed = drained(spark, root, "news").where(F.col("status") == LANDED)
-    return landed.select(*article_columns(), "doc")
+    run = run_id or _new_run()
+    _publish_reported(messages, f"{root}/topics/news", "news", run, ts_col="ts")
+    drain_topics(spark, f"{root}/topics/news", ["news"], root, f"{root}/_checkpoints")
+    return landed(spark, root, "news", run).select(*article_columns(), "doc")
 
 
 def screener_ingest_job(
@@ -110,6 +120,7 @@ def screener_ingest_job(
     data_dir: str,
     list_name: str = "day_gainers",
     store_root: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land every successful poll of one screener list via topic ``market_screen``.
 
@@ -117,6 +128,9 @@ def screener_ingest_job(
     and the poll time as its timestamp. Rejected polls of the list are written to
     ``screener_rejects`` with status and reason (``bad_status`` or ``not_json``).
     Returns poll_id, fetched_at, doc and n_quotes of the landed documents.
+
+    ``run_id`` names this run: a retry under the same name publishes nothing twice. The result
+    holds this run's documents only, whatever else the store holds.
     """
     root = store_root or work_dir(spark, "store")
     polls = poll_reject_reason(
@@ -128,14 +142,13 @@ def screener_ingest_job(
     kept = polls.where(F.col("reason").isNull()).select(
         F.col("poll_id").cast("string").alias("key"), F.encode("body", "UTF-8").alias("value"), "fetched_at"
     )
-    topic_dir = f"{root}/topics/market_screen"
-    publish(kept, topic_dir, "market_screen", key_col="key", ts_col="fetched_at")
-    drain_topics(spark, topic_dir, ["market_screen"], root, f"{root}/_checkpoints")
-    landed = collections.read(spark, root, "market_screen")
+    run = run_id or _new_run()
+    _publish_reported(kept, f"{root}/topics/market_screen", "market_screen", run, key_col="key", ts_col="fetched_at")
+    drain_topics(spark, f"{root}/topics/market_screen", ["market_screen"], root, f"{root}/_checkpoints")
     v = F.parse_json(F.col("doc"))
     quotes = field(v, "quotes")
     n_quotes = F.when(F.schema_of_variant(quotes).startswith("ARRAY"), F.size(F.try_variant_get(quotes, "$", "array<variant>")))
-    return landed.select(
+    return landed(spark, root, "market_screen", run).select(
         F.col("key").cast("long").alias("poll_id"), F.col("ts").alias("fetched_at"), "doc", n_quotes.cast("int").alias("n_quotes")
     )
 
@@ -168,19 +181,20 @@ def document_message(df: DataFrame) -> DataFrame:
     return with_known.withColumn("doc", merged).drop("__known", "__extra")
 
 
-def collection_to_topic(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def collection_to_topic(spark: SparkSession, data_dir: str, store_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Republish every stored news document to topic ``news`` (one message per row).
 
     The document id travels as the message key. Logs the delivery report per
     partition; a failed write fails the job. Returns _id and doc as read back from
     the topic.
+
+    ``run_id`` names this run: a retry under the same name publishes nothing twice. The result
+    holds this run's documents only, whatever else the store holds.
     """
     root = store_root or work_dir(spark, "store")
     docs = document_message(read_table(spark, data_dir, "news_docs"))
     msgs = docs.select(F.col("_id").alias("key"), F.encode("doc", "UTF-8").alias("value"))
-    topic_dir = f"{root}/topics/news"
-    report = publish(msgs, topic_dir, "news", key_col="key")
-    for r in report.collect():
-        log.info("delivered %s messages to %s[%s]", r["n_messages"], r["topic"], r["partition"])
-    back = spark.read.parquet(topic_dir)
+    run = run_id or _new_run()
+    _publish_reported(msgs, f"{root}/topics/news", "news", run, key_col="key")
+    back = read_topic(spark, f"{root}/topics/news", "news").where(F.col(PUBLISH_ID) == run)
     return back.select(F.col("key").alias("_id"), F.col("value").cast("string").alias("doc"))

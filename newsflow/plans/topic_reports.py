@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from newsflow.functions.json import LANDED, decode_messages
 from newsflow.functions.time import timestamp_literal
 from newsflow.operators.sequence import with_previous
-from newsflow.session import work_dir
+from newsflow.session import read_text, work_dir, write_text
 from newsflow.sources import collections
 from newsflow.sources.tables import read_table
 
 # Offsets per bucket when walking a partition's log in order.
 OFFSET_BUCKET = 100_000
+DEFAULT_START = "2024-01-20T00:00:00Z"
 
 
 def topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +65,20 @@ def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def messages_from_time(log: DataFrame, start: str | _dt.datetime) -> DataFrame:
+def messages_from_time(log: DataFrame, start: str | _dt.datetime, progress: dict[int, int] | None = None) -> DataFrame:
     """Messages at or after each partition's first offset whose time is >= ``start``.
 
     Like a consumer that seeks by timestamp: everything after the seek point is
     read, even messages with earlier times. Partitions with no such message give
-    nothing.
+    nothing. A partition in ``progress`` is read from the offset given there instead.
     """
     starts = log.where(F.col("ts") >= timestamp_literal(start)).groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset")
     )
+    if progress:
+        saved = log.sparkSession.createDataFrame(list(progress.items()), "partition int, saved long")
+        starts = log.select("topic", "partition").distinct().join(starts, ["topic", "partition"], "left").join(saved, "partition", "left")
+        starts = starts.select("topic", "partition", F.coalesce("saved", "start_offset").alias("start_offset"))
     return log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).drop(
         "start_offset"
     )
@@ -81,20 +87,26 @@ def messages_from_time(log: DataFrame, start: str | _dt.datetime) -> DataFrame:
 def topic_read_from_time(
     spark: SparkSession,
     data_dir: str,
-    start: str | _dt.datetime = "2024-01-20T00:00:00Z",
+    start: str | _dt.datetime | None = None,
     topic: str = "news",
     store_root: str | None = None,
 ) -> DataFrame:
     """Re-read one topic from a point in time and land its valid objects.
 
-    Landed rows go to the collection named after the topic; the next offset of
-    each partition is recorded so that a later drain continues from the end.
+    Landed rows go to the collection named after the topic, and the next offset of each
+    partition is saved in the store. Without ``start``, a run continues from the saved
+    offsets; partitions without one are read from ``DEFAULT_START``.
     """
     root = store_root or work_dir(spark, "store")
+    progress_file = f"{root}/_progress/{topic}_reread.json"
+    saved = {int(k): v for k, v in json.loads(read_text(spark, progress_file) or "{}").items()}
+    resumed = saved if start is None else {}
+    start = start or DEFAULT_START
     log = topic_log(spark, data_dir).where(F.col("topic") == topic)
-    decoded = decode_messages(messages_from_time(log, start))
+    decoded = decode_messages(messages_from_time(log, start, resumed))
     out = decoded.select("partition", "offset", "status", F.to_json("doc").alias("doc"))
-    wid = f"from-{int(timestamp_to_micros(start))}"
+    # A retry starts from the same offsets, so it replaces its own rows.
+    wid = f"after-{sum(resumed.values())}" if resumed else f"from-{int(timestamp_to_micros(start))}"
     collections.append(out, root, f"{topic}_reread", wid, replace_write=True)
     back = collections.read(spark, root, f"{topic}_reread", keep_write_id=True).where(
         F.col(collections.WRITE_ID) == wid
@@ -102,9 +114,8 @@ def topic_read_from_time(
     back.where(F.col("status") == LANDED).select("partition", "offset", "doc").write.mode("overwrite").parquet(
         f"{root}/{topic}/{collections.WRITE_ID}={wid}"
     )
-    back.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(
-        f"{root}/_progress/{topic}_reread"
-    )
+    ends = {r["partition"]: r["next"] for r in back.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()}
+    write_text(spark, progress_file, json.dumps(saved | ends))
     return back.drop(collections.WRITE_ID)
 
 

@@ -22,15 +22,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from newsflow.functions.json import LANDED, decode_messages
 from newsflow.session import prepare, read_text
 from newsflow.sources import collections
-from newsflow.sources.topics import topic_stream
+from newsflow.sources.topics import BATCH_BYTES, PUBLISH_ID, topic_stream
 
 log = logging.getLogger("newsflow")
 
 QUARANTINE_SUFFIX = "_quarantine"
+_DRAINED = f"topic string, partition int, offset long, ts timestamp, key string, {PUBLISH_ID} string, {{}} string, doc string"
 
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -58,7 +60,8 @@ def batch_writer(
 def decoded_topic(stream: DataFrame) -> DataFrame:
     """Message status and landed document (JSON text) for a stream of raw messages."""
     keep = [c for c in ("topic", "partition", "offset", "ts", "key") if c in stream.columns]
-    return decode_messages(stream).select(*keep, "status", F.to_json("doc").alias("doc"))
+    publish_id = F.col(PUBLISH_ID).cast("string") if PUBLISH_ID in stream.columns else F.lit(None).cast("string")
+    return decode_messages(stream).select(*keep, publish_id.alias(PUBLISH_ID), "status", F.to_json("doc").alias("doc"))
 
 
 def land_batch(store_root: str, collection: str) -> Callable[[DataFrame, str], None]:
@@ -89,11 +92,12 @@ def start_drain(
     collection: str | None = None,
     stream: DataFrame | None = None,
     available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start draining one topic of a file-backed log (or a given stream) into a collection."""
     prepare(spark)
     checkpoint = f"{checkpoint_root}/{topic}"
-    raw = stream if stream is not None else topic_stream(spark, source, topic)
+    raw = stream if stream is not None else topic_stream(spark, source, topic, batch_bytes)
     writer = decoded_topic(raw).writeStream.foreachBatch(
         batch_writer(spark, checkpoint, land_batch(store_root, collection or topic))
     ).option("checkpointLocation", checkpoint).queryName(f"drain_{topic}_{abs(hash(checkpoint)) % 10**8}")
@@ -116,26 +120,21 @@ def drain_topics(
             raise RuntimeError(f"drain of {q.name} failed") from None
 
 
+def landed(spark: SparkSession, store_root: str, topic: str, publish_id: str | None = None) -> DataFrame:
+    """Documents landed from a topic: all so far, or those of one publish.
+
+    Columns: topic, partition, offset, ts, key, publish_id, status, doc (JSON text).
+    """
+    rows = collections.read(spark, store_root, topic, schema=StructType.fromDDL(_DRAINED.format("status")))
+    return rows if publish_id is None else rows.where(F.col(PUBLISH_ID) == publish_id)
+
+
 def drained(spark: SparkSession, store_root: str, topic: str) -> DataFrame:
     """Every message drained from a topic so far: landed and quarantined, one row each.
 
     Columns: topic, partition, offset, status, doc (JSON text, landed rows only).
     """
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
-    schema = StructType(
-        [
-            StructField("topic", StringType()),
-            StructField("partition", IntegerType()),
-            StructField("offset", LongType()),
-            StructField("ts", TimestampType()),
-            StructField("status", StringType()),
-            StructField("doc", StringType()),
-        ]
-    )
-    landed = collections.read(spark, store_root, topic, schema=schema)
-    qschema = StructType([f if f.name != "status" else StructField("reason", StringType()) for f in schema.fields])
-    rejects = collections.read(spark, store_root, topic + QUARANTINE_SUFFIX, schema=qschema)
-    return landed.select("topic", "partition", "offset", "status", "doc").unionByName(
+    rejects = collections.read(spark, store_root, topic + QUARANTINE_SUFFIX, schema=StructType.fromDDL(_DRAINED.format("reason")))
+    return landed(spark, store_root, topic).select("topic", "partition", "offset", "status", "doc").unionByName(
         rejects.select("topic", "partition", "offset", F.col("reason").alias("status"), "doc")
     )

@@ -16,6 +16,7 @@ committed batch; a replayed batch finds its write id committed and adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from newsflow.functions.text import concat_text, trim_ws
 from newsflow.functions.time import epoch_seconds, utc_day_of_ts, utc_hour_of_epoch
 from newsflow.operators.sentiment import DEFAULT_MODEL, score_news
 from newsflow.plans.common import lexicon_model
-from newsflow.session import prepare, work_dir
+from newsflow.session import prepare, read_text, work_dir, write_text
 from newsflow.sources import collections
 from newsflow.sources.tables import table_path
 from newsflow.sources.topics import topic_stream
@@ -241,7 +242,12 @@ def streaming_gainer_counts(spark: SparkSession, data_dir: str, store_root: str
 
 
 def streaming_screener_latest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """The latest snapshot per screener list on the market_screen topic."""
+    """The latest snapshot per screener list on the market_screen topic.
+
+    Every micro-batch is merged into the table ``screener_latest``, one row per list: a new
+    version is written, then the pointer ``_current`` moves to it. Merging a replayed batch
+    again changes nothing.
+    """
     root = _root(spark, store_root)
     stream = decoded_stream(spark, table_path(data_dir, "topic_messages"), "market_screen").where(
         F.col("status") == LANDED
@@ -249,20 +255,25 @@ def streaming_screener_latest(spark: SparkSession, data_dir: str, store_root: st
     meta = field(F.col("doc"), "meta")
     lst = F.when(variant_kind(meta) == "object", string_field(meta, "list"))
     n_quotes = F.size(array_field(F.col("doc"), "quotes")).cast("int")
-    rows = stream.select(lst.alias("list"), "ts", "partition", "offset", n_quotes.alias("n_quotes")).where(
+    rows = stream.select(lst.alias("list"), "partition", "offset", "ts", n_quotes.alias("n_quotes")).where(
         F.col("list").isNotNull()
     )
+    table = f"{root}/screener_latest"
 
-    def agg(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("list").agg(F.max(F.struct("ts", "partition", "offset", "n_quotes")).alias("w"))
-
-    run_stream(spark, rows, "screener_latest", _partials(root, "screener_latest", agg), root)
-    log = collections.read(spark, root, "screener_latest")
-    latest = log.groupBy("list").agg(F.max("w").alias("w"))
-    return latest.select(
-        "list", F.col("w.partition").alias("partition"), F.col("w.offset").alias("offset"),
-        F.col("w.ts").alias("ts"), F.col("w.n_quotes").alias("n_quotes"),
-    )
+    def current() -> DataFrame:
+        version = read_text(spark, f"{table}/_current")
+        return spark.read.parquet(version) if version else spark.createDataFrame([], rows.schema)
+
+    def merge(batch: DataFrame, write_id: str) -> None:
+        latest = batch.unionByName(current()).groupBy("list").agg(
+            F.max(F.struct("ts", "partition", "offset", "n_quotes")).alias("w")
+        )
+        version = f"{table}/v={uuid.uuid4().hex}"
+        latest.select("list", *[F.col(f"w.{c}").alias(c) for c in rows.columns[1:]]).write.parquet(version)
+        write_text(spark, f"{table}/_current", version)
+
+    run_stream(spark, rows, "screener_latest", merge, root)
+    return current()
 
 
 __all__ = [
