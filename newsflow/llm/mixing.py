@@ -24,6 +24,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 # Rank intervals: so many coarse ones, each with so many fine ones.
 INTERVALS = 256
+# Documents of one source are joined to its target in so many parts, so a hot source fills no single task.
+PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -57,6 +59,13 @@ def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
+def _with_own_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join documents with ``doc_id, source`` to rows of their source, each source dealt into ``PARTS`` parts."""
+    dealt = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    repeated = sources.withColumnRenamed("source", "_source").withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(repeated, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of"))).drop("_source", "_part", "_of")
+
+
 def _draw(seed: int) -> Column:
     """A fixed random number between 0 and 1 for each ``doc_id``."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")), 11) + F.lit(0.5)) / F.lit(2.0**53)
@@ -73,7 +82,7 @@ def sampling_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
     """One row per source: ``source, source_size, target, factor`` (target over size), ``cut`` (rank
     intervals below it are taken) and ``extra`` (one more document's id). ``docs`` has ``doc_id, source, size``."""
     targets = source_targets(docs, weights, most).withColumn("factor", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    ranked = _with_source(docs, targets).select("source", "doc_id", "size", "factor", "source_size", "target", _interval(F.col("factor"), seed).alias("interval"))
+    ranked = _with_own_source(docs, targets).select("source", "doc_id", "size", "factor", "source_size", "target", _interval(F.col("factor"), seed).alias("interval"))
     left = F.col("target") - F.floor("factor") * F.col("source_size")
     fine = ranked.groupBy("source", "interval").agg(F.sum("size").alias("words"), F.first(left).alias("left"))
     fine = fine.withColumn("coarse", F.floor(F.col("interval") / INTERVALS))
@@ -90,7 +99,7 @@ def sampling_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
         (F.first("left") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.lit(0))).alias("gap"),
     )
     # Of the documents not taken, the one whose size comes nearest to the gap, if it helps.
-    rest = _with_source(ranked, cuts).where("interval >= cut and size > 0 and size < 2 * gap")
+    rest = _with_own_source(ranked, cuts).where("interval >= cut and size > 0 and size < 2 * gap")
     extra = rest.groupBy("source").agg(F.min_by("doc_id", F.struct(F.abs(F.col("size") - F.col("gap")), "doc_id")).alias("extra"))
     return _with_source(_with_source(targets, cuts, "left"), extra, "left").select("source", "source_size", "target", "factor", "cut", "extra")
 
@@ -99,7 +108,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``copies``, ``source_size`` and ``target`` to rows with ``doc_id, source``."""
     sampled = (_interval(F.col("factor"), seed) < F.col("cut")) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
     copies = F.floor("factor") + F.when(sampled & (F.col("factor") > F.floor("factor")), 1).otherwise(0)
-    return _with_source(docs, plan).select(*docs.columns, copies.cast("int").alias("copies"), "source_size", "target")
+    return _with_own_source(docs, plan).select(*docs.columns, copies.cast("int").alias("copies"), "source_size", "target")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
