@@ -1,20 +1,20 @@
-"""How predictable each document is: stupid-backoff scores from word-pair counts.
-
-The score of a word after another is their pair's count over the first word's count; for a
-pair that no other document has, it is 0.4 times the word's share of all words. A document's
-own words are taken out of the counts first, so that no text vouches for itself. The
-document's score is the mean logarithm over its words.
-
-Word counts come from all documents. The vocabulary holds the words with at least a
-``1 / VOCABULARY`` share of the text, so its size is bounded whatever the input; other words
-count as one unknown word. Pairs are numbered by their words and dealt into partitions by
-hash. Each partition counts its pairs, scores the documents' occurrences against the counts,
-and sums by document. Pairs of very frequent words, which would crowd single partitions,
-are few by definition: they are counted ahead and scored where the text is read.
+"""How predictable each document is: stupid-backoff scores from counts of one to three words.
+
+The score of a word after two others is the count of all three over the count of the first two.
+When no other document has the three, it is 0.4 times the score after one word, and when no
+other has those two either, 0.4 times more the word's share of all words. A document's own
+words are taken out of the counts first, so that no text vouches for itself. The document's
+score is the mean logarithm over its words.
+
+Every n-gram of the text is counted, however rare. Documents are gathered into blocks; each
+block deals its distinct n-grams into partitions by hash, where they are added up, and gets
+the totals back. An n-gram so travels once per block, and no count table has to fit one machine.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,135 +22,141 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm.words import word_hashes
+from newsflow.llm.tables import stored
+from newsflow.llm.words import mix, word_hashes
 from newsflow.session import ship_package
 from newsflow.sources.tables import read_table
 
 BACKOFF = 0.4
-VOCABULARY = (1 << 18) - 2
-FREQUENT = 1000  # words with at least 1/1000 of the text, so at most 1000
-PAIRS_PER_PARTITION = 4_000_000
-# An odd factor permutes the 36-bit numbers of pairs, which spreads them over the partitions.
-_SPREAD, _PAIR_BITS = np.uint64(0x9E3779B97F4A7C15 & (2**36 - 1) | 1), 36
+LONGEST = 3
+BLOCK_WORDS = 1 << 20
+WORDS_PER_PARTITION = 2_000_000
+KEY_BYTES = 6
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _own_counts(docs: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """For each occurrence, how often its item occurs in its document; both below 2**32 and 2**36."""
-    _, place, count = np.unique(items << np.uint64(27) | docs.astype(np.uint64), return_inverse=True, return_counts=True)
-    return count[place]
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number, all first bytes first. Sorted or small numbers so
+    have long runs of equal bytes, which the compression of shuffled data removes."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-class _Counts:
-    """Word counts of the vocabulary, in order of word hash; the last entry is the unknown word."""
+def _from_planes(data: bytes, width: int) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return values.view("<u8").ravel()
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        order = np.argsort(words)
-        self.words, self.total = words[order], total
-        self.counts = np.append(counts[order], max(0, total - int(counts.sum())))
-        self.frequent = self.counts >= max(2, total / FREQUENT)
-        self.frequent[-1] = True
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
-
-    def occurrences(self, texts: pd.Series) -> tuple[np.ndarray, ...]:
-        """Of every word but the first of its text: text number, pair number, logarithm of the
-        score's denominator, logarithm of the fallback score; then the words per text."""
-        hashes = [word_hashes(t) for t in texts]
-        sizes = np.array([len(h) for h in hashes])
-        words = self.numbers(np.concatenate(hashes)) if len(hashes) else np.empty(0, np.int64)
-        docs = np.repeat(np.arange(len(sizes)), sizes)
-        others = np.maximum(self.counts[words] - _own_counts(docs, words.astype(np.uint64)), 0)
-        follows = np.flatnonzero(docs[1:] == docs[:-1]) + 1
-        pairs = words[follows - 1].astype(np.uint64) << np.uint64(18) | words[follows].astype(np.uint64)
-        share = (others[follows] + 0.5) / (self.total + 1)
-        return docs[follows], pairs, np.log(others[follows - 1] + 1.0), np.log(BACKOFF * share), sizes
-
-    def common(self, pairs: np.ndarray) -> np.ndarray:
-        return self.frequent[(pairs >> np.uint64(18)).astype(np.int64)] & self.frequent[(pairs & np.uint64(2**18 - 1)).astype(np.int64)]
+def _own_counts(docs: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """For each occurrence, how often its item occurs in its document; below 2**27 and 2**37."""
+    _, place, count = np.unique(items.astype(np.uint64) << np.uint64(27) | docs.astype(np.uint64), return_inverse=True, return_counts=True)
+    return count[place]
 
 
-def _sums(docs: np.ndarray, others: np.ndarray, below: np.ndarray, fallback: np.ndarray, n: int) -> np.ndarray:
-    """Sum of log scores per document; ``others``: the pair's count in other documents."""
-    return np.bincount(docs, np.where(others > 0, np.log(np.maximum(others, 1)) - below, fallback), minlength=n)
+def _ngrams(sizes: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two and so on: the places where an n-gram ends, and its 64-bit keys."""
+    within = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ends, keys = np.arange(len(words)), words
+    found = [(ends, keys)]
+    for n in range(1, LONGEST):
+        longer = np.flatnonzero(within[ends] >= n)
+        # The n-gram before ends one place earlier, which is the entry before in ``keys``.
+        keys = mix(keys[longer - 1] * _STEP + words[ends[longer]] + np.uint64(n))
+        ends = ends[longer]
+        found.append((ends, keys))
+    return found
+
+
+def _block(row) -> tuple[np.ndarray, np.ndarray]:
+    """Words per document, and the hash of every word, of a stored block."""
+    words = _from_planes(zlib.decompress(row.words), 4)
+    return np.frombuffer(row.sizes, "<u4").astype(np.int64), _from_planes(row.vocabulary, 8)[words]
+
+
+def _log_scores(sizes: np.ndarray, words: np.ndarray, totals: np.ndarray, all_words: int) -> np.ndarray:
+    """Sum of log scores per document; ``totals``: counts of the block's distinct n-grams by key."""
+    levels = _ngrams(sizes, words)
+    docs = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.unique(np.concatenate([keys for _, keys in levels]), return_inverse=True)[1]
+    others = []  # per length and last word: how often other documents have the n-gram
+    for ends, _ in levels:
+        here, place = place[: len(ends)], place[len(ends) :]
+        count = np.zeros(len(words), np.int64)
+        count[ends] = totals[here] - _own_counts(docs[ends], here)
+        others.append(count)
+    score = np.log((others[0] + 0.5) / (all_words + 1))
+    for n in range(1, LONGEST):
+        ends = levels[n][0]
+        seen = others[n][ends]
+        score[ends] = np.where(seen > 0, np.log(np.maximum(seen, 1) / (others[n - 1][ends - 1] + 1)), np.log(BACKOFF) + score[ends])
+    after_first = levels[1][0]
+    return np.bincount(docs[after_first], score[after_first], minlength=len(sizes))
 
 
 def predictability(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, score``: mean log score of the words after the first, in every document.
 
     Higher is more predictable. ``docs`` has ``doc_id, text``. Texts of fewer than two words, null texts
-    included, have a null score. Rows that share an id are scored as one document.
+    included, have a null score. Rows that share an id are scored one by one and give one mean.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    docs = docs.select("doc_id", "text")
+    ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, n = np.unique(np.concatenate([word_hashes(t) for t in batch["text"]]), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
-
-    counted = docs.mapInPandas(count_words, "word long, n long")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    least = max(2, -(-total // VOCABULARY))
-    kept = counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-    words = spark.sparkContext.broadcast(_Counts(kept["word"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64), total))
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, hashes, held = [], [], 0
 
-    def count_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = words.value.occurrences(batch["text"])[1]
-            pairs, n = np.unique(pairs[words.value.common(pairs)], return_counts=True)
-            yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n})
-
-    common = docs.mapInPandas(count_common, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toPandas()
-    known = spark.sparkContext.broadcast((common["pair"].to_numpy(np.uint64), common["n"].to_numpy(np.int64)))
+        def block() -> pd.DataFrame:
+            vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+            sizes = np.array([len(h) for h in hashes], "<u4")
+            row = (uuid.uuid4().hex, held, ids, sizes.tobytes(), zlib.compress(_planes(words, 4), 1), _planes(vocabulary, 8))
+            return pd.DataFrame([row], columns=["block", "n_words", "ids", "sizes", "words", "vocabulary"])
 
-    def score_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs_known, counts = known.value
         for batch in batches:
-            at, pairs, below, fallback, sizes = words.value.occurrences(batch["text"])
-            here = words.value.common(pairs)
-            at, pairs = at[here], pairs[here]
-            others = counts[np.searchsorted(pairs_known, pairs)] - _own_counts(at, pairs) if len(pairs) else np.empty(0, np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "total": _sums(at, others, below[here], fallback[here], len(sizes))})
-
-    bits = max(5, int(np.ceil(np.log2(max(1, total / PAIRS_PER_PARTITION)))))
-    low = np.uint64(_PAIR_BITS - bits)
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                ids.append(doc_id)
+                hashes.append(word_hashes(text))
+                held += len(hashes[-1])
+                if held >= BLOCK_WORDS:
+                    yield block()
+                    ids, hashes, held = [], [], 0
+        if ids:
+            yield block()
+
+    blocks = stored(
+        docs.select("doc_id", "text").mapInPandas(gather, f"block string, n_words long, ids array<{kind}>, sizes binary, words binary, vocabulary binary"),
+        "ngram-blocks",
+    )
+    all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    bits = max(6, int(np.ceil(np.log2(max(1, all_words / WORDS_PER_PARTITION)))))
+
+    # A partition's keys agree in their first bits; the next six bytes tell its few million apart.
+    low = np.uint64(max(0, 64 - bits - 8 * KEY_BYTES))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at, pairs, below, fallback, _ = words.value.occurrences(batch["text"])
-            rare = ~words.value.common(pairs)
-            at, below, fallback = at[rare], below[rare], fallback[rare]
-            spread = pairs[rare] * _SPREAD & np.uint64(2**_PAIR_BITS - 1)
-            part = (spread >> low).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            borders = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-            ids = batch["doc_id"].to_numpy()
-            rows = []
-            for k in np.flatnonzero(np.diff(borders)).tolist():
-                own = order[borders[k] : borders[k + 1]]
-                inside, n = np.unique(at[own], return_counts=True)
-                terms = np.stack([below[own], fallback[own]]).astype(np.float16)
-                rows.append((k, ids[inside].tolist(), n.astype("<u4").tobytes(), (spread[own] & np.uint64((1 << int(low)) - 1)).astype("<u4").tobytes(), terms.tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "ids", "sizes", "pairs", "terms"])
-
-    def score_part(rows: pd.DataFrame) -> pd.DataFrame:
-        read = lambda column, of: np.frombuffer(b"".join(rows[column]), of)
-        sizes, pairs = read("sizes", "<u4"), read("pairs", "<u4").astype(np.uint64)
-        terms = np.concatenate([np.frombuffer(t, np.float16).reshape(2, -1) for t in rows["terms"]], axis=1).astype(np.float32)
-        at = np.repeat(np.arange(len(sizes)), sizes)
-        _, place, count = np.unique(pairs, return_inverse=True, return_counts=True)
-        others = count[place] - _own_counts(at, place.astype(np.uint64))
-        return pd.DataFrame({"doc_id": np.concatenate(rows["ids"].tolist()), "n_words": 0, "total": _sums(at, others, terms[0], terms[1], len(sizes))})
-
-    out = f"doc_id {kind}, n_words long, total double"
-    rare = docs.mapInPandas(deal, f"part int, ids array<{kind}>, sizes binary, pairs binary, terms binary").groupBy("part").applyInPandas(score_part, out)
-    scores = docs.mapInPandas(score_common, out).unionByName(rare).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+            for row in batch.itertuples(index=False):
+                keys, n = np.unique(np.concatenate([k for _, k in _ngrams(*_block(row))]), return_counts=True)
+                borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                cuts = [(k, a, b) for k, (a, b) in enumerate(zip(borders.tolist(), borders[1:].tolist())) if a < b]
+                rows = [(k, row.block, _planes(keys[a:b] >> low, KEY_BYTES), _planes(n[a:b], 4)) for k, a, b in cuts]
+                yield pd.DataFrame(rows, columns=["part", "block", "keys", "n"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        place = np.unique(np.concatenate([_from_planes(k, KEY_BYTES) for k in rows["keys"]]), return_inverse=True)[1]
+        totals = np.bincount(place, np.concatenate([_from_planes(n, 4) for n in rows["n"]])).astype(np.int64)[place]
+        borders = np.cumsum([len(n) // 4 for n in rows["n"]])[:-1]
+        return pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": [_planes(t, 8) for t in np.split(totals, borders)]})
+
+    def score(blocks: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        row = next(blocks.itertuples(index=False))
+        sizes, words = _block(row)
+        # Partitions are ranges of keys, so in their order the totals follow the sorted keys.
+        counts = np.concatenate([np.empty(0, np.int64), *(_from_planes(t, 8).astype(np.int64) for t in totals.sort_values("part")["totals"])])
+        return pd.DataFrame({"doc_id": row.ids, "n_words": sizes, "total": _log_scores(sizes, words, counts, all_words)})
+
+    counted = blocks.mapInPandas(deal, "part int, block string, keys binary, n binary").groupBy("part").applyInPandas(add_up, "block string, part int, totals binary")
+    scores = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(score, f"doc_id {kind}, n_words long, total double")
+    scores = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     return scores.select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("total") / (F.col("n_words") - 1)).alias("score"))
 
 

@@ -41,24 +41,37 @@ def test_similar_documents_are_verified(docs):
     assert [(r.doc_id, r.like) for r in got] == [(1, 0)] and got[0].jaccard > 0.9
 
 
-def test_predictability_matches_counting(docs, odd_texts):
+def test_predictability_matches_counting(docs, odd_texts, monkeypatch):
+    monkeypatch.setattr("newsflow.llm.ngram_scores.BLOCK_WORDS", 300)  # several blocks
     texts = [t for t in odd_texts if t is None or len(t) < 1000] + _random_texts()
     got = {r.doc_id: r for r in predictability(docs(texts)).collect()}
     words = [[w for w in "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()] for t in texts]
-    seen = collections.Counter(w for ws in words for w in ws)
-    total = sum(seen.values())
-    words = [[w if seen[w] > 1 else None for w in ws] for ws in words]
-    ones, twos = collections.Counter(w for ws in words for w in ws), collections.Counter(p for ws in words for p in zip(ws, ws[1:]))
+    grams = [collections.Counter(tuple(ws[i : i + n]) for n in (1, 2, 3) for i in range(len(ws) - n + 1)) for ws in words]
+    seen, total = sum(grams, collections.Counter()), sum(map(len, words))
+
+    def score(others, context, word):
+        if not context:
+            return (others((word,)) + 0.5) / (total + 1)
+        found = others((*context, word))
+        return found / (others(context) + 1) if found else 0.4 * score(others, context[1:], word)
+
     for i, ws in enumerate(words):
-        own, pairs, score = collections.Counter(ws), collections.Counter(zip(ws, ws[1:])), 0.0
-        for a, b in zip(ws, ws[1:]):
-            others = twos[a, b] - pairs[a, b]
-            score += math.log(others / (ones[a] - own[a] + 1)) if others else math.log(0.4 * (ones[b] - own[b] + 0.5) / (total + 1))
+        others = lambda gram: seen[gram] - grams[i][gram]
+        logs = [math.log(score(others, tuple(ws[max(0, k - 2) : k]), ws[k])) for k in range(1, len(ws))]
         assert got[i].n_words == len(ws)
-        assert got[i].score == (pytest.approx(score / (len(ws) - 1), abs=0.01) if len(ws) > 1 else None)
+        assert got[i].score == (pytest.approx(sum(logs) / len(logs), abs=1e-6) if logs else None)
     assert predictability(docs([])).collect() == []
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_table(docs):
+    # 2,000 pairs of made-up texts; each pair shares words that no other text has.
+    filler = " ".join(f"f{i}" for i in range(300))
+    texts = [f"{filler} left{i // 2} right{i // 2}" for i in range(4000)]
+    got = [r.score for r in predictability(docs(texts)).where("doc_id < 2").collect()]
+    known = 299 * math.log(3999 / 4000) + math.log(1 / 4000) + math.log(1 / 2)
+    assert got == pytest.approx([known / 301] * 2, abs=1e-6)
+
+
 def test_search_matches_scoring_everything(docs, odd_texts, monkeypatch):
     monkeypatch.setattr("newsflow.llm.text_search.SHARD_DOCUMENTS", 50)
     monkeypatch.setattr("newsflow.llm.text_search.BLOCK", 4)
