@@ -7,9 +7,8 @@ they share content in the same order. Two sketches form a band; texts with an eq
 band meet in a bucket. At a similarity of 0.8 a pair misses all 20 bands less than once in
 10,000 times.
 
-Large groups of near copies don't produce all their pairs. In each bucket, members are
-compared with a few leaders only: the member whose bands are shared most widely (in a
-group of edited copies that is the original) and the firsts of several random orders. A
+Large groups of near copies don't produce all their pairs: members of a bucket are compared
+with a few leaders first, and then with each other only where they are in different classes. A
 pair is a link when the shingles that both texts hold in the same order make up at least
 ``similarity`` of all their shingles. Classes are the connected components of links.
 
@@ -18,13 +17,14 @@ Equal texts share one digest; only one of them is compared with other texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.llm.bucket_links import bucket_links
 from newsflow.llm.tables import stored
 from newsflow.llm.words import mix, occurrence_labelled, shingle_hashes, word_hashes
 from newsflow.operators.components import linked_components
@@ -33,7 +33,6 @@ from newsflow.sources.tables import read_table
 
 WIDTH, SIMILARITY = 5, 0.8
 BANDS, SKETCHES_PER_BAND = 20, 2
-LEADER_ORDERS = 3
 
 _RNG = np.random.default_rng(2)
 _MULTIPLY = _RNG.integers(0, 2**31, BANDS * SKETCHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -115,8 +114,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """Class of every document: ``doc_id, class_id, links``.
 
     ``docs`` needs ``doc_id, text``. ``class_id`` is the smallest ``doc_id`` of the class; a
-    document without duplicates is its own class. ``links`` counts the different texts that its
-    text was linked to. Null texts count as empty, texts without any word are duplicates
+    document without duplicates is its own class. ``links`` counts the texts that its text was
+    compared with and found similar to; texts already in one class are not all compared. Null texts count as empty, texts without any word are duplicates
     only of equal texts, repeated rows give one row, and rows without a ``doc_id`` give none.
     """
     ship_package(docs.sparkSession)
@@ -141,19 +140,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "near-duplicate-buckets")
-    spread = members.groupBy("id").agg(F.sum("n").alias("spread"))
-    orders = [F.max_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADER_ORDERS)]
-    leaders = members.join(spread, "id").groupBy("bucket").agg(F.array_distinct(F.array(F.max(F.struct("spread", "id"))["id"], *orders)).alias("leaders"))
-    pairs = (
-        members.join(leaders, "bucket")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-        .select("id", F.explode("leaders").alias("leader"))
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
-    links = stored(_verified(docs, stored(pairs, "near-duplicate-pairs"), similarity), "near-duplicate-links")
+    links = stored(bucket_links(members, _verifier(docs, members, similarity), "near-duplicate"), "near-duplicate-links")
     classes = linked_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("node").alias("links"))
     linked = classes.join(ends, "node", "left").withColumnRenamed("node", "id")
@@ -161,8 +148,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return sketched.select("doc_id", "digest").join(by_text, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("links").alias("links"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose texts are similar enough."""
+def _verifier(docs: DataFrame, members: DataFrame, similarity: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the pairs ``a, b`` of members whose texts are similar enough."""
 
     @F.pandas_udf("binary")
     def shingle_tags(texts: pd.Series) -> pd.Series:
@@ -174,10 +161,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
         return pd.Series([ordered_similarity(read(a), read(b), similarity) >= similarity for a, b in zip(left, right)])
 
     # One plan at every size: shingles are dealt by document, never joined to a broadcast list.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
+    wanted = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     tags = docs.select("doc_id", shingle_tags("text").alias("tags")).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     tags = stored(tags, "near-duplicate-shingles")
-    return (
+    return lambda pairs: (
         pairs.join(tags.select(F.col("doc_id").alias("a"), F.col("tags").alias("left")), "a")
         .join(tags.select(F.col("doc_id").alias("b"), F.col("tags").alias("right")), "b")
         .where(similar("left", "right"))

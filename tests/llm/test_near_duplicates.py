@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from newsflow.llm.near_duplicates import common_in_order, near_duplicate_classes
-from newsflow.llm.words import shingle_hashes, word_hashes
+from newsflow.llm.near_duplicates import band_keys, common_in_order, near_duplicate_classes, ordered_similarity
+from newsflow.llm.words import occurrence_labelled, shingle_hashes, word_hashes
 
 
 def _text(rng, n):
@@ -42,6 +42,23 @@ def test_a_large_group_of_edited_copies_is_one_class(docs):
     assert {r.class_id for r in got} == {0}
 
 
+def test_edited_copies_without_their_original_find_every_partner(docs):
+    rng = random.Random(3)
+    base = _text(rng, 300)
+    texts = []
+    for _ in range(150):
+        own = list(base)
+        for _ in range(4):
+            own[rng.randrange(300)] = f"e{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(texts)).collect()}
+    tags = [shingle_hashes(word_hashes(t)) for t in texts]
+    bands = [set(band_keys(occurrence_labelled(t)).tolist()) for t in tags]
+    meeting = [(i, j) for i in range(len(texts)) for j in range(i) if bands[i] & bands[j]]
+    linked = [(i, j) for i, j in meeting if ordered_similarity(tags[i], tags[j], 0.8) >= 0.8]
+    assert linked and all(got[i] == got[j] for i, j in linked)
+
+
 def test_odd_rows(docs, odd_texts):
     table = docs(odd_texts)
     got = {r.doc_id: (r.class_id, r.links) for r in near_duplicate_classes(table.union(table)).collect()}
