@@ -9,6 +9,9 @@ since a notice mostly stands on a line of its own.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,8 @@ SPELLINGS = (
     (r"\bcc (by(?: nc)?(?: sa| nd)?) v?(\d)", "cc $1 $2"),
     (r"\b(cc by(?: nc)?(?: sa| nd)? \d(?: \d)?)(?: international)?(?: license)?\b", "$1"),
 )
+# No spelling applies to a text that holds none of these.
+SPELLED = ("licence", "sub license", "non commercial", "noncommercial", "version ", " 0", "gnu ", "gpl", "creative commons", "attribution", "share", "derivatives", "cc by")
 
 # Licence, whether training on the text is permitted, and the names it goes by in notices.
 LICENSES = (
@@ -87,9 +92,15 @@ def canonical(text: Column) -> Column:
     """Canonical form of a licence text; empty for null and for texts without letters or digits."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(copyright|\(c\)|©)[^\n]*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    for pattern, same in SPELLINGS:
-        text = F.regexp_replace(text, pattern, same)
-    return text
+
+    def spelled(text: Column) -> Column:
+        same = text
+        for pattern, spelling in SPELLINGS:
+            same = F.regexp_replace(same, pattern, spelling)
+        return F.when(reduce(or_, [text.contains(part) for part in SPELLED]), same).otherwise(text)
+
+    # Inside transform, the text has a name and is computed once for all its uses.
+    return F.transform(F.array(text), spelled)[0]
 
 
 def known_digests(spark: SparkSession, more: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -98,12 +109,7 @@ def known_digests(spark: SparkSession, more: list[tuple[str, str]] | None = None
     rows = [(name, notice.format(alias)) for name, _, aliases in LICENSES for alias in (*aliases, name) for notice in NOTICES]
     rows = [(name, text, trainable.get(name)) for name, text in [*rows, *FULL_TEXTS, *(more or [])]]
     known = spark.createDataFrame(rows, "license string, text string, trainable boolean")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), first_word(F.col("text")).alias("first"), "license", "trainable").dropDuplicates(["digest", "first"])
-
-
-def first_word(text: Column) -> Column:
-    """The first run of letters and digits, lower-cased, with one spelling of "license"."""
-    return F.regexp_replace(F.lower(F.regexp_extract(text, r"[\p{L}\p{N}]+", 0)), "licence", "license")
+    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license", "trainable").dropDuplicates(["digest"])
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -116,11 +122,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole = F.array(F.struct(text.alias("text"), F.lit(True).alias("whole")))
     lines = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))
     units = docs.select("doc_id", F.explode(F.concat(whole, lines)).alias("unit")).select("doc_id", "unit.*")
-    # Only a text that starts like a known one, or with a copyright line, is worth a canonical form.
-    starts = [r["first"] for r in known.select("first").distinct().collect()]
-    units = units.where(first_word(F.col("text")).isin(*starts, "copyright", "c") | F.col("text").startswith("©"))
     digests = units.select("doc_id", "whole", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-    known = known.select("digest", "license", "trainable").dropDuplicates(["digest"])
     found = digests.join(F.broadcast(known), "digest")
     return found.groupBy("doc_id", "license", "trainable").agg(F.max("whole").alias("whole_text"), F.count("digest").alias("places"))
 

@@ -104,6 +104,14 @@ def test_licences_in_any_spelling(spark, docs, odd_texts):
     assert got == {(0, "Apache-2.0", False), (1, "MIT", True), (2, "CC-BY-NC-4.0", True)}
 
 
+def test_licences_are_found_whatever_their_first_word(spark, docs):
+    from newsflow.llm.licenses import MIT_TEXT
+
+    texts = ["Affero GPL v3", "Text.\nLesser GPL v3\nmore", " © 2020 Someone\n" + MIT_TEXT, "\n© 2020 Someone\n" + MIT_TEXT]
+    got = {(r.doc_id, r.license, r.whole_text) for r in find_licenses(docs(texts), known_digests(spark)).collect()}
+    assert got == {(0, "AGPL-3.0", True), (1, "LGPL-3.0", False), (2, "MIT", True), (3, "MIT", True)}
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(1, "https://WWW.Example.com/en/x?q#f"), (2, "http://m.example.com/en/"), (3, "http://a.net/es/1"), (4, "http://example.com"), (5, None), (6, "no address"), (7, "http://notexample.org/en/#://b.net/es/")]
     bad = [(100 + i, f"http://spam.host{i % 3}.org/{i}", 1) for i in range(90)] + [(300 + i, f"http://fine{i % 9}.org/{i}", 0) for i in range(270)]
