@@ -4,13 +4,16 @@ A text is made canonical first: lower case, copyright lines dropped, punctuation
 space reduced to single spaces, equivalent spellings unified. Two texts with the same
 canonical form have the same SHA-256 digest, so recognising a licence is one hash join
 against a table of known digests. Whole documents are looked up, and each of their lines,
-since a notice mostly stands on a line of its own.
+since a notice mostly stands on a line of its own, and each paragraph, since file headers
+are wrapped over several lines. ``license_texts`` holds the full texts, as ``licence.number.txt``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +90,35 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""
 FULL_TEXTS = (("MIT", "MIT License\n" + MIT_TEXT), ("MIT", "The MIT License (MIT)\n" + MIT_TEXT), ("MIT", MIT_TEXT), ("ISC", "ISC License\n" + ISC_TEXT), ("ISC", ISC_TEXT))
 
+TEXTS = Path(__file__).with_name("license_texts")
+
+# The paragraph of a standard file header that names the licence.
+_GNU = """This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public
+License as published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."""
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+_APACHE_USE = """you may not use this file except in compliance with the License. You may obtain a copy of the License at"""
+_MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at {}://mozilla.org/MPL/2.0/."""
+HEADERS = (
+    ("Apache-2.0", _APACHE),
+    ("Apache-2.0", f"{_APACHE} {_APACHE_USE}"),
+    *(("MPL-2.0", _MPL.format(scheme)) for scheme in ("http", "https")),
+    *(
+        (name, _GNU.format(what, ":", kind, ",", version))
+        for name, kind, version in (("GPL-2.0", "", 2), ("GPL-3.0", "", 3), ("LGPL-3.0", "Lesser ", 3), ("AGPL-3.0", "Affero ", 3))
+        for what in ("program", "file", "software", "library")
+    ),
+)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """``(licence, text)`` of all full texts, also without what follows the terms, and with
+    unwrapped paragraphs: a wrapped line may begin like a copyright line."""
+    texts = [*FULL_TEXTS, *((path.name.rsplit(".", 2)[0], path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt")))]
+    end = "END OF TERMS AND CONDITIONS"
+    texts += [(name, text[: text.index(end) + cut]) for name, text in texts if end in text for cut in (0, len(end))]
+    return texts + [(name, re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", text)) for name, text in texts]
+
 
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text; empty for null and for texts without letters or digits."""
@@ -107,7 +139,7 @@ def known_digests(spark: SparkSession, more: list[tuple[str, str]] | None = None
     """``digest, license, trainable`` of every known text and notice, and of ``more`` (licence, text) pairs."""
     trainable = {name: ok for name, ok, _ in LICENSES}
     rows = [(name, notice.format(alias)) for name, _, aliases in LICENSES for alias in (*aliases, name) for notice in NOTICES]
-    rows = [(name, text, trainable.get(name)) for name, text in [*rows, *FULL_TEXTS, *(more or [])]]
+    rows = [(name, text, trainable.get(name)) for name, text in [*rows, *HEADERS, *full_texts(), *(more or [])]]
     known = spark.createDataFrame(rows, "license string, text string, trainable boolean")
     return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license", "trainable").dropDuplicates(["digest"])
 
@@ -116,12 +148,14 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences found in ``docs`` (``doc_id, text``): ``doc_id, license, trainable, whole_text, places``.
 
     ``whole_text`` tells whether the document is nothing but the licence; ``places`` is the number of
-    lines, or whole texts, that carry it. Documents without a known licence have no row.
+    lines, paragraphs or whole texts that carry it. Documents without a known licence have no row.
     """
     text = F.coalesce("text", F.lit(""))
     whole = F.array(F.struct(text.alias("text"), F.lit(True).alias("whole")))
     lines = F.transform(F.split(text, "\n"), lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))
-    units = docs.select("doc_id", F.explode(F.concat(whole, lines)).alias("unit")).select("doc_id", "unit.*")
+    wrapped = F.filter(F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), lambda x: x.contains("\n"))
+    paragraphs = F.transform(wrapped, lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))
+    units = docs.select("doc_id", F.explode(F.concat(whole, paragraphs, lines)).alias("unit")).select("doc_id", "unit.*")
     digests = units.select("doc_id", "whole", F.sha2(canonical(F.col("text")), 256).alias("digest"))
     found = digests.join(F.broadcast(known), "digest")
     return found.groupBy("doc_id", "license", "trainable").agg(F.max("whole").alias("whole_text"), F.count("digest").alias("places"))

@@ -112,6 +112,28 @@ def test_licences_are_found_whatever_their_first_word(spark, docs):
     assert got == {(0, "AGPL-3.0", True), (1, "LGPL-3.0", False), (2, "MIT", True), (3, "MIT", True)}
 
 
+def test_full_licence_texts_and_file_headers(spark, docs):
+    from newsflow.llm.licenses import TEXTS
+
+    files = sorted(TEXTS.glob("*.txt"))
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0"""
+    gpl = """/* Some program.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More. */"""
+    found = find_licenses(docs([apache, gpl, *(f.read_text("utf-8") for f in files)]), known_digests(spark)).collect()
+    got = {(r.doc_id, r.license) for r in found if r.whole_text or r.doc_id < 2}
+    assert got == {(0, "Apache-2.0"), (1, "GPL-3.0"), *((i + 2, f.name.rsplit(".", 2)[0]) for i, f in enumerate(files))}
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(1, "https://WWW.Example.com/en/x?q#f"), (2, "http://m.example.com/en/"), (3, "http://a.net/es/1"), (4, "http://example.com"), (5, None), (6, "no address"), (7, "http://notexample.org/en/#://b.net/es/")]
     bad = [(100 + i, f"http://spam.host{i % 3}.org/{i}", 1) for i in range(90)] + [(300 + i, f"http://fine{i % 9}.org/{i}", 0) for i in range(270)]
