@@ -124,11 +124,10 @@ def judge_quality(docs: DataFrame, most_documents: int = MOST_DOCUMENTS, most_sh
     docs = docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     common = common_lines(docs, most_documents, most_share)
     measured = docs.withColumns(text_measures(F.col("text")) | {"digest": F.unhex(F.md5("text"))})
-    size = F.length(F.translate("text", SPACE, ""))
     judged = measured.join(common, ["host", "digest"], "left")
     n, repeated = F.col("words.n"), F.col("words.repeated")
     failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * n)
-    left = F.when(F.col("removed").isNull(), 1.0).otherwise(F.greatest(F.lit(0.0), 1 - F.col("removed") / (size + n)))
+    left = F.when(F.col("removed").isNull(), 1.0).otherwise(F.greatest(F.lit(0.0), 1 - F.col("removed") / (F.col("word_chars") + n)))
     return judged.select(
         "doc_id", n.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"),
         failed.alias("base_failed"), (~failed & (left >= least_left)).alias("kept"), left.alias("left_share"),

@@ -60,6 +60,6 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     for i, (host, text) in enumerate(rows):
         kept = [line for line in (text or "").split("\n") if not _plain(line) or len(texts[host, _plain(line)]) <= 4]
         assert got[i].clean_text == "\n".join(kept)
-    assert [i for i in got if not got[i].kept] == [5, 18, 19]
+    assert [i for i in sorted(got) if not got[i].kept] == [5, 18, 19]
     assert all(r.clean_text == (rows[r.doc_id][1] or "") for r in judge_quality(_frame(spark, rows), most_documents=4, most_share=1.0).collect())
     assert judge_quality(_frame(spark, rows).limit(0)).collect() == []
