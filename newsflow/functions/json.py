@@ -41,6 +41,20 @@ def parse_strict(text: Column | str) -> Column:
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def leading_object(value: Column | str) -> Column:
+    """VARIANT of the JSON object that binary ``value`` begins with, whatever follows it; else null.
+
+    The parser stops behind the first value of a text, so it finds the object's end. It would
+    replace bad bytes inside the object, though. So they are first turned into a control character, which
+    JSON allows nowhere; to tell them from replacement characters that the text holds rightly, those step aside.
+    """
+    text = _c(value).cast("string")
+    replacement, aside, forbidden = (F.lit(c) for c in ("\ufffd", "\ue000", "\x01"))
+    checked = F.replace(F.make_valid_utf8(F.replace(text, replacement, aside)), replacement, forbidden)
+    whole = F.try_parse_json(checked).isNotNull() & is_object_text(checked)
+    return F.when(whole, F.try_parse_json(F.make_valid_utf8(text)))
+
+
 def first_char(text: Column | str) -> Column:
     """First character after leading JSON white space."""
     return F.substring(F.ltrim(_c(text), F.lit(WHITE_SPACE)), 1, 1)

@@ -86,6 +86,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_text``, but readers see either the old text or the new one, never a part."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, fresh, text)
+    hadoop = jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(fresh), hadoop.Path(path)
+    uri = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(old).toUri()
+    overwrite = gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(uri, spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(files.makeQualified(old), files.makeQualified(new), overwrite)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it is absent."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by ``write_text``; None when it is absent."""
     if not path_exists(spark, path):

@@ -10,7 +10,7 @@ Every micro-batch is written with ``foreachBatch`` under the write id
 ``<query id>-<batch id>``: a replayed batch finds its write id committed and adds
 nothing, and a fresh checkpoint (new query id) cannot collide with old batches.
 Landed documents go to the collection named after the topic; rejected messages
-go to ``<topic>_quarantine`` with their reason.
+go to ``<topic>_quarantine`` with their reason and bytes, so they can be looked at again.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ log = logging.getLogger("newsflow")
 
 QUARANTINE_SUFFIX = "_quarantine"
 _DRAINED = f"topic string, partition int, offset long, ts timestamp, key string, {PUBLISH_ID} string, {{}} string, doc string"
+RECOVERED = "recovered"
 
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -58,10 +59,10 @@ def batch_writer(
 
 
 def decoded_topic(stream: DataFrame) -> DataFrame:
-    """Message status and landed document (JSON text) for a stream of raw messages."""
+    """Status, landed document (JSON text) and rejected bytes for a stream of raw messages."""
     keep = [c for c in ("topic", "partition", "offset", "ts", "key") if c in stream.columns]
     publish_id = F.col(PUBLISH_ID).cast("string") if PUBLISH_ID in stream.columns else F.lit(None).cast("string")
-    return decode_messages(stream).select(*keep, publish_id.alias(PUBLISH_ID), "status", F.to_json("doc").alias("doc"))
+    return decode_messages(stream).select(*keep, publish_id.alias(PUBLISH_ID), "status", F.to_json("doc").alias("doc"), F.when(F.col("status") != LANDED, F.col("value")).alias("value"))
 
 
 def land_batch(store_root: str, collection: str) -> Callable[[DataFrame, str], None]:
@@ -70,7 +71,7 @@ def land_batch(store_root: str, collection: str) -> Callable[[DataFrame, str], N
     def write(batch: DataFrame, write_id: str) -> None:
         batch.persist()
         try:
-            collections.append(batch.where(F.col("status") == LANDED), store_root, collection, write_id)
+            collections.append(batch.where(F.col("status") == LANDED).drop("value"), store_root, collection, write_id)
             collections.append(
                 batch.where(F.col("status") != LANDED).withColumnRenamed("status", "reason"),
                 store_root,
@@ -129,12 +130,17 @@ def landed(spark: SparkSession, store_root: str, topic: str, publish_id: str | N
     return rows if publish_id is None else rows.where(F.col(PUBLISH_ID) == publish_id)
 
 
+def quarantined(spark: SparkSession, store_root: str, topic: str) -> DataFrame:
+    """Rejected messages of a topic: topic, partition, offset, ts, key, publish_id, reason, doc (null), value."""
+    return collections.read(spark, store_root, topic + QUARANTINE_SUFFIX, schema=StructType.fromDDL(_DRAINED.format("reason") + ", value binary"))
+
+
 def drained(spark: SparkSession, store_root: str, topic: str) -> DataFrame:
     """Every message drained from a topic so far: landed and quarantined, one row each.
 
     Columns: topic, partition, offset, status, doc (JSON text, landed rows only).
     """
-    rejects = collections.read(spark, store_root, topic + QUARANTINE_SUFFIX, schema=StructType.fromDDL(_DRAINED.format("reason")))
-    return landed(spark, store_root, topic).select("topic", "partition", "offset", "status", "doc").unionByName(
+    rejects = quarantined(spark, store_root, topic)
+    return landed(spark, store_root, topic).where(F.col("status") == LANDED).select("topic", "partition", "offset", "status", "doc").unionByName(
         rejects.select("topic", "partition", "offset", F.col("reason").alias("status"), "doc")
     )
