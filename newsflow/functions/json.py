@@ -163,7 +163,12 @@ def array_field(v: Column, name: str) -> Column:
 def content_digest(v: Column) -> Column:
     """SHA-256 of a VARIANT value; equal for equal values, whatever their key order or number spelling."""
     parts = F.regexp_extract_all(F.to_json(v), F.lit(r'"(?:[^"\\]|\\.)*"|-?[0-9][-+.eE0-9]*|[^"0-9-]+'), F.lit(0))
-    number = lambda t: F.coalesce(t.try_cast("decimal(38,12)").cast("string"), t.try_cast("double").cast("string"), t)
+    def number(t: Column) -> Column:
+        double = t.try_cast("double")
+        # Up to here, a double without fraction is a whole number of type BIGINT.
+        whole = F.when((double == F.floor(double)) & (F.abs(double) < 2.0**63), double.cast("long").cast("string"))
+        return F.when(t.rlike("^-?[0-9]+$"), F.coalesce(t.try_cast("decimal(38,0)").cast("string"), t)).otherwise(F.coalesce(whole, double.cast("string"), t))
+
     return F.sha2(F.array_join(F.transform(parts, lambda t: F.when(t.rlike("^[-0-9]"), number(t)).otherwise(t)), ""), 256)
 
 

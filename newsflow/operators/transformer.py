@@ -13,7 +13,10 @@ loaded fails the job.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +30,7 @@ from newsflow.functions.text import MAX_TOKENS
 from newsflow.operators.sentiment import LABELS
 from newsflow.session import ship_package
 
+MODEL_FILES = ("config.json", "model.onnx", "tokenizer.json")
 _CACHE: dict[tuple[str, str], tuple[object, object]] = {}
 
 
@@ -40,6 +44,21 @@ class OnnxModel:
     max_tokens: int = MAX_TOKENS
     batch_size: int = 64
 
+    @classmethod
+    def from_table(cls, files: DataFrame) -> OnnxModel:
+        """The classifier whose ``config.json``, ``model.onnx`` and ``tokenizer.json`` are the rows of ``files``
+        (``file, content``). One model's files, so they fit the driver; ``addFile`` takes them to the executors."""
+        content = {r["file"]: bytes(r["content"]) for r in files.where(F.col("file").isin(*MODEL_FILES)).collect()}
+        config = json.loads(content["config.json"])
+        folder, paths = tempfile.mkdtemp(prefix="newsflow-model-"), {}
+        for name in MODEL_FILES[1:]:
+            # Executors keep files by name, so different models need different names.
+            paths[name] = os.path.join(folder, f"{hashlib.sha256(content[name]).hexdigest()[:16]}-{name}")
+            with open(paths[name], "wb") as file:
+                file.write(content[name])
+        labels = config["id2label"]
+        return cls(paths["model.onnx"], paths["tokenizer.json"], tuple(labels[str(i)] for i in range(len(labels))))
+
 
 def _load(model_file: str, tokenizer_file: str):
     key = (model_file, tokenizer_file)
@@ -124,7 +143,3 @@ def score_with_model(
     scored = df.withColumn(tmp, classify.asNondeterministic()(F.col(text_col)))
     return scored.withColumn(label_col, F.col(f"{tmp}.label")).withColumn(score_col, F.col(f"{tmp}.score")).drop(tmp)
 
-
-def model_text(headline: Column, summary: Column) -> Column:
-    """The text the model reads: headline and summary joined by one space."""
-    return F.concat_ws(" ", headline, summary)

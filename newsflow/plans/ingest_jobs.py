@@ -27,6 +27,7 @@ from newsflow.operators.news import ARTICLE_FIELDS
 from newsflow.operators.screener import poll_reject_reason
 from newsflow.plans.common import WATCHED_SYMBOLS
 from newsflow.session import work_dir
+from newsflow.sources import collections
 from newsflow.sources.tables import read_table, table_path
 from newsflow.sources.topics import PUBLISH_ID, publish, read_topic
 from newsflow.streaming.drain import drain_topics, drained, landed
@@ -96,20 +97,19 @@ def news_ingest_job(
 
     Successful responses (status 200, body one JSON array) are exploded into one
     message per object element, published to topic ``news`` as UTF-8 JSON, and
-    the topic is drained into the ``news`` collection. Other responses are written
-    to ``news_fetch_rejects`` with their status. Returns the landed documents.
+    the topic is drained into the ``news`` collection. Other responses are added
+    to collection ``news_fetch_rejects`` with their status. Returns the landed documents.
 
     ``run_id`` names this run: a retry under the same name publishes nothing twice. The result
     holds this run's documents only, whatever else the store holds.
     """
     root = store_root or work_dir(spark, "store")
     fetched = with_article_array(read_table(spark, data_dir, "news_fetches").where(F.col("symbol").isin(list(symbols))))
-    fetched.where(F.col("articles").isNull()).select("fetch_id", "symbol", "date_to", "status").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/news_fetch_rejects")
+    run = run_id or _new_run()
+    rejects = fetched.where(F.col("articles").isNull()).select("fetch_id", "symbol", "date_to", "status")
+    collections.append(rejects, root, "news_fetch_rejects", run, replace_write=True)
     arts = explode_articles(fetched.where(F.col("articles").isNotNull()), ["fetch_id", "requested_at"])
     messages = arts.select(F.encode(F.to_json("article"), "UTF-8").alias("value"), F.col("requested_at").alias("ts"))
-    run = run_id or _new_run()
     _publish_reported(messages, f"{root}/topics/news", "news", run, ts_col="ts")
     drain_topics(spark, f"{root}/topics/news", ["news"], root, f"{root}/_checkpoints")
     return landed(spark, root, "news", run).select(*article_columns(), "doc")
@@ -125,8 +125,8 @@ def screener_ingest_job(
     """Land every successful poll of one screener list via topic ``market_screen``.
 
     Unchanged snapshots are landed again. The poll id travels as the message key
-    and the poll time as its timestamp. Rejected polls of the list are written to
-    ``screener_rejects`` with status and reason (``bad_status`` or ``not_json``).
+    and the poll time as its timestamp. Rejected polls of the list are added to
+    collection ``screener_rejects`` with status and reason (``bad_status`` or ``not_json``).
     Returns poll_id, fetched_at, doc and n_quotes of the landed documents.
 
     ``run_id`` names this run: a retry under the same name publishes nothing twice. The result
@@ -136,13 +136,12 @@ def screener_ingest_job(
     polls = poll_reject_reason(
         read_table(spark, data_dir, "screener_polls").where(F.col("list") == list_name), code_style="plain"
     )
-    polls.where(F.col("reason").isNotNull()).select("poll_id", "status", "reason").write.mode("overwrite").parquet(
-        f"{root}/screener_rejects"
-    )
+    run = run_id or _new_run()
+    rejects = polls.where(F.col("reason").isNotNull()).select("poll_id", "status", "reason")
+    collections.append(rejects, root, "screener_rejects", run, replace_write=True)
     kept = polls.where(F.col("reason").isNull()).select(
         F.col("poll_id").cast("string").alias("key"), F.encode("body", "UTF-8").alias("value"), "fetched_at"
     )
-    run = run_id or _new_run()
     _publish_reported(kept, f"{root}/topics/market_screen", "market_screen", run, key_col="key", ts_col="fetched_at")
     drain_topics(spark, f"{root}/topics/market_screen", ["market_screen"], root, f"{root}/_checkpoints")
     v = F.parse_json(F.col("doc"))

@@ -23,9 +23,11 @@ from newsflow.functions.time import to_utc
 from newsflow.operators.news import latest_copy_per_article, project_news, recent_filter
 from newsflow.operators.sentiment import DEFAULT_MODEL, score_news, with_headline_summary
 from newsflow.operators.sentiment import score_text as score_text_op
+from newsflow.operators.transformer import OnnxModel, score_with_model
 from newsflow.plans.common import DEFAULT_AS_OF, lexicon_model, news, write_counted
 from newsflow.session import read_text, work_dir, write_text
 from newsflow.sources import collections
+from newsflow.sources.tables import read_table
 
 log = logging.getLogger("newsflow")
 
@@ -178,20 +180,11 @@ def sentiment_upsert(
     )
 
 
-def model_sentiment_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    model_path: str,
-    tokenizer_path: str,
-    labels: tuple[str, ...] = ("negative", "neutral", "positive"),
-    max_tokens: int = 512,
-) -> DataFrame:
-    """Score every stored document with an exported classifier and tokenizer on the executors.
+def model_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every stored document with the exported classifier of table ``sentiment_classifier``.
 
-    Returns headline_summary, related, datetime, sentiment and score.
+    Texts are cut at 512 tokens. Returns headline_summary, related, datetime, sentiment and score; the last two
+    are null where the classifier fails on a text.
     """
-    from newsflow.operators.transformer import OnnxModel, score_with_model
-
-    docs = project_news(news(spark, data_dir))
-    model = OnnxModel(model_path, tokenizer_path, tuple(labels), max_tokens)
-    return score_with_model(docs, model)
+    model = OnnxModel.from_table(read_table(spark, data_dir, "sentiment_classifier"))
+    return score_with_model(project_news(news(spark, data_dir)), model)

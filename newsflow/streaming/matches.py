@@ -55,7 +55,7 @@ def match_news_to_listings(spark: SparkSession, news: DataFrame, screens: DataFr
     reach = -(-within // SECONDS_PER_HOUR)
 
     def match(batch: DataFrame, write_id: str) -> None:
-        collections.append(batch, store_root, SEEN, write_id, partition_by=["hour"])
+        collections.append(batch.hint("rebalance", "hour"), store_root, SEEN, write_id, partition_by=["hour"])
         seen = collections.read(spark, store_root, SEEN, StructType.fromDDL(_SEEN), keep_write_id=True)
         new = F.col(collections.WRITE_ID) == write_id
         # As many rows as the batch has hours, whatever its size.

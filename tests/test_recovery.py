@@ -129,3 +129,19 @@ def test_revisions_of_stored_and_made_copies(spark, odd, tmp_path):
     for folder in (str(tmp_path), odd):
         got = {(r.id, r.version): [r["_id"], r.valid_from, r.valid_to, r.changed, r.n_copies] for r in article_revisions(spark, folder).collect()}
         assert got == expected(folder)
+
+
+def test_rejects_of_every_run_are_kept(spark, odd, tmp_path):
+    from newsflow.plans.ingest_jobs import news_ingest_job, screener_ingest_job
+
+    store, symbols = str(tmp_path), ("AAPL", "TSLA")
+    lists = ("day_gainers", "day_losers", "day_losers")
+    for name in lists:  # the last run is a retry of the second one
+        screener_ingest_job(spark, odd, name, store, run_id=name)
+    for symbol in symbols:
+        news_ingest_job(spark, odd, (symbol,), store, run_id=symbol)
+    count = lambda query: duckdb.sql(query).fetchall()[0][0]
+    rejects = collections.read(spark, store, "screener_rejects")
+    assert rejects.select("poll_id").distinct().count() == rejects.count() >= count(f"select count(*) from '{odd}/screener_polls.parquet' where status != 200 and list in {lists[:2]}") > 0
+    kept = {r.symbol for r in collections.read(spark, store, "news_fetch_rejects").collect()}
+    assert kept == {s for (s,) in duckdb.sql(f"select symbol from '{odd}/news_fetches.parquet' where status != 200 and symbol in {symbols}").fetchall()}

@@ -118,3 +118,11 @@ def test_same_numbers_in_another_spelling_are_unchanged(spark, tmp_path):
 def test_a_poll_without_quotes_has_no_top_symbol(spark, tmp_path):
     polls = _polls(spark, ['{"quotes":[]}', '{"quotes":[{"symbol":"A"}]}'], tmp_path)
     assert [r[0] for r in valid_polls(polls).orderBy("poll_id").select(first_quote_symbol()).collect()] == [None, "A"]
+
+
+def test_digests_tell_close_numbers_apart(spark):
+    pairs = [("1.00000000000001", "1.00000000000002", False), ("1e-13", "0", False), ("1e2", "100", True), ("1.50", "1.5", True), ("-0.5", "-5e-1", True),
+             ("9007199254740993", "9007199254740992", False), ("123456789012345678901", "123456789012345678902", False), ("0.1", "0.10000000000000001", True)]
+    rows = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    digests = [content_digest(F.parse_json(F.concat(F.lit('{"x": ['), c, F.lit("]}")))) for c in ("a", "b")]
+    assert all((r[0] == r[1]) == r[2] for r in rows.select(*digests, "same").collect())
