@@ -1,10 +1,10 @@
 """Links between similar texts that meet in buckets, complete up to connected components.
 
-Comparing all members of a bucket is too much for large groups of copies, and not needed:
-two texts of one class need no comparison of their own. Members are first compared with a few
-leaders of their bucket, round after round with new leaders while that settles most of what
-is open. Then every pair of members that are still in different classes is compared, in
-blocks of limited size.
+Comparing all members of a bucket is too much for large groups, and not needed: two texts of
+one class need no comparison of their own. Members are first compared with a few leaders of their
+bucket, twice, which unites groups of near copies. What is still open then are mostly texts
+that share a passage but little else. They are dealt anew by finer keys, which only much more similar
+texts share, and every pair that meets there in different classes is compared, in blocks of limited size.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from newsflow.operators.components import linked_components
 
 LEADER_ORDERS = 3
 BLOCK = 200
-# So many open pairs per member are compared outright.
-FEW_PAIRS = 4
 
 
 def _with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -46,37 +44,33 @@ def _across_classes(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def bucket_links(members: DataFrame, similar: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
-    """Pairs ``a, b`` of similar texts. Any two similar texts that share a bucket are connected by them.
+def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several classes: ``id, bucket, class, n``."""
+    classes = linked_components(links).withColumnRenamed("node", "id")
+    classed = members.select("id", "bucket").join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
+    mixed = classed.groupBy("bucket").agg(F.count("id").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return classed.join(mixed.select("bucket", "n"), "bucket")
 
-    ``members`` has ``id, bucket, n``, the size of the bucket; ``similar`` keeps the similar ones
-    of some pairs ``a, b``. ``purpose`` names the intermediate tables.
+
+def bucket_links(
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], finer: Callable[[DataFrame], DataFrame], purpose: str
+) -> DataFrame:
+    """Pairs ``a, b`` of similar texts that connect the members of each bucket as far as they are alike.
+
+    ``members`` has ``id, bucket, n``, the size of the bucket; ``similar`` keeps the similar ones of some pairs ``a, b``;
+    ``finer`` gives the finer keys of some ids, as rows ``id, bucket``. ``purpose`` names the intermediate tables.
     """
     spread = members.groupBy("id").agg(F.sum("n").alias("spread"))
     orders = lambda start: [F.max_by("id", F.xxhash64("id", F.lit(start + k))) for k in range(LEADER_ORDERS)]
     # The member whose buckets are largest is, in a group of edited copies, the original.
     leaders = members.join(spread, "id").groupBy("bucket").agg(F.array_distinct(F.array(F.max(F.struct("spread", "id"))["id"], *orders(0))).alias("leaders"))
-    compared = stored(_with_leaders(members, leaders), f"{purpose}-pairs")
-    links = stored(similar(compared), f"{purpose}-links")
-    turn, before = 0, None
-    while True:
-        turn += 1
-        classes = linked_components(links).withColumnRenamed("node", "id")
-        classed = members.select("id", "bucket").join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
-        mixed = classed.groupBy("bucket").agg(F.count("id").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("bucket", "n")
-        unsettled = stored(classed.join(mixed, "bucket"), f"{purpose}-unsettled")
-        size = unsettled.agg(F.count("id"), F.sum("n")).first()
-        if not size[0]:
-            return links
-        same = unsettled.groupBy("bucket", "class").agg(F.count("id").alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0]
-        left = (size[1] - same) // 2
-        last = left <= FEW_PAIRS * size[0] or (before is not None and left > before // 4)
-        if last:
-            pairs = _across_classes(unsettled)
-        else:
-            pairs = _with_leaders(unsettled, unsettled.groupBy("bucket").agg(F.array_distinct(F.array(*orders(turn * LEADER_ORDERS))).alias("leaders")))
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), f"{purpose}-pairs")
-        links = links.unionByName(stored(similar(pairs), f"{purpose}-links"))
-        if last:
-            return links
-        compared, before = compared.unionByName(pairs), left
+    links = stored(similar(stored(_with_leaders(members, leaders), f"{purpose}-pairs")), f"{purpose}-links")
+
+    left = stored(_open_members(members, links), f"{purpose}-open")
+    leaders = left.groupBy("bucket").agg(F.array_distinct(F.array(*orders(LEADER_ORDERS))).alias("leaders"))
+    links = links.unionByName(stored(similar(stored(_with_leaders(left, leaders), f"{purpose}-pairs")), f"{purpose}-links")).distinct()
+
+    left = stored(_open_members(left, links), f"{purpose}-open")
+    keys = stored(finer(left.select("id").distinct()), f"{purpose}-keys")
+    pairs = stored(_across_classes(_open_members(keys, links)), f"{purpose}-pairs")
+    return links.unionByName(stored(similar(pairs), f"{purpose}-links"))

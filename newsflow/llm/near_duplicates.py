@@ -8,8 +8,8 @@ band meet in a bucket. At a similarity of 0.8 a pair misses all 20 bands less th
 10,000 times.
 
 Large groups of near copies don't produce all their pairs: members of a bucket are compared
-with a few leaders first, and then with each other only where they are in different classes. A
-pair is a link when the shingles that both texts hold in the same order make up at least
+with a few leaders first, and then with each other only where they are in different classes and
+agree in four sketches at once. A pair is a link when the shingles that both texts hold in the same order make up at least
 ``similarity`` of all their shingles. Classes are the connected components of links.
 
 Equal texts share one digest; only one of them is compared with other texts.
@@ -33,10 +33,15 @@ from newsflow.sources.tables import read_table
 
 WIDTH, SIMILARITY = 5, 0.8
 BANDS, SKETCHES_PER_BAND = 20, 2
+# Finer keys join four sketches each. A pair at a similarity of 0.8 misses all of them about once in 300 times,
+# one at 0.3 meets in any about once in 500.
+FINER_KEYS, SKETCHES_PER_KEY = 128, 4
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _RNG = np.random.default_rng(2)
 _MULTIPLY = _RNG.integers(0, 2**31, BANDS * SKETCHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _ADD = _RNG.integers(0, 2**32, BANDS * SKETCHES_PER_BAND, dtype=np.uint32)
+_CHOSEN = np.stack([_RNG.permutation(BANDS * SKETCHES_PER_BAND)[:SKETCHES_PER_KEY] for _ in range(FINER_KEYS)])
 
 
 def order_sketches(labelled: np.ndarray) -> np.ndarray:
@@ -61,10 +66,19 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
 
 def band_keys(labelled: np.ndarray) -> np.ndarray:
     """One 64-bit bucket key per band."""
-    sketches = order_sketches(labelled).reshape(BANDS, SKETCHES_PER_BAND)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for i in range(SKETCHES_PER_BAND):
-        key = mix(key * np.uint64(5) + sketches[:, i])
+    return _joined(order_sketches(labelled).reshape(BANDS, SKETCHES_PER_BAND))
+
+
+def finer_keys(labelled: np.ndarray) -> np.ndarray:
+    """One 64-bit bucket key per choice of four sketches."""
+    return _joined(order_sketches(labelled)[_CHOSEN])
+
+
+def _joined(sketches: np.ndarray) -> np.ndarray:
+    """One key per row of sketches; rows at different places have different keys."""
+    key = np.arange(len(sketches), dtype=np.uint64)
+    for column in sketches.T:
+        key = mix(key * np.uint64(5) + column)
     return key
 
 
@@ -83,18 +97,27 @@ def common_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     differ = np.flatnonzero(a[::-1][:short] != b[::-1][:short])
     tail = int(differ[0]) if len(differ) else short
     a, b, same = a[: len(a) - tail], b[: len(b) - tail], same + tail
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for j in np.flatnonzero(np.isin(b, a)).tolist():
-        value = int(b[j])
-        places[value] = places.get(value, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    free, width = full, (1 << (2 * band + 1)) - 1
+        places.setdefault(int(b[j]), []).append(j)
+    # ``free`` holds the places from ``low`` to ``high``; those before are final, those behind all still free.
+    free, low, high = 0, 0, 0
     for i in np.flatnonzero(np.isin(a, b)).tolist():
-        near = width << (i - band) if i >= band else width >> (band - i)
-        hit = free & places.get(int(a[i]), 0) & near
+        start, end = min(max(i - band, 0), len(b)), min(i + band + 1, len(b))
+        if end > high:
+            free |= ((1 << (end - high)) - 1) << (high - low)
+            high = end
+        if start > low:
+            same += start - low - (free & ((1 << (start - low)) - 1)).bit_count()
+            free, low = free >> (start - low), start
+        hit = 0
+        for j in places[int(a[i])]:
+            if low <= j < high:
+                hit |= 1 << (j - low)
+        hit &= free
         if hit:
-            free = ((free + hit) | (free - hit)) & full
-    return same + len(b) - free.bit_count()
+            free = ((free + hit) | (free - hit)) & ((1 << (high - low)) - 1)
+    return same + high - low - free.bit_count()
 
 
 def ordered_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -110,6 +133,22 @@ def ordered_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (total - common)
 
 
+def are_similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether ``ordered_similarity`` reaches ``least``. Tries narrow bands first, which settle close copies of any
+    length in time that grows with their length."""
+    total = len(a) + len(b)
+    needed = int(np.ceil(least / (1 + least) * total - 1e-9))
+    if needed > min(len(a), len(b)):
+        return False
+    widest = max(len(a), len(b)) - needed
+    band = 64 + abs(len(a) - len(b))
+    while band < widest:
+        if common_in_order(a, b, band) >= needed:
+            return True
+        band *= 8
+    return common_in_order(a, b, widest) >= needed
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``doc_id, class_id, links``.
 
@@ -140,7 +179,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "near-duplicate-buckets")
-    links = stored(bucket_links(members, _verifier(docs, members, similarity), "near-duplicate"), "near-duplicate-links")
+    links = stored(bucket_links(members, *_comparer(docs, members, similarity), "near-duplicate"), "near-duplicate-links")
     classes = linked_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("node").alias("links"))
     linked = classes.join(ends, "node", "left").withColumnRenamed("node", "id")
@@ -148,8 +187,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return sketched.select("doc_id", "digest").join(by_text, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("links").alias("links"))
 
 
-def _verifier(docs: DataFrame, members: DataFrame, similarity: float) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the pairs ``a, b`` of members whose texts are similar enough."""
+def _comparer(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
+    """Two functions: one keeps the pairs ``a, b`` of members whose texts are similar enough, one gives members' finer keys."""
 
     @F.pandas_udf("binary")
     def shingle_tags(texts: pd.Series) -> pd.Series:
@@ -158,18 +197,23 @@ def _verifier(docs: DataFrame, members: DataFrame, similarity: float) -> Callabl
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         read = lambda x: np.frombuffer(x, "<u4")
-        return pd.Series([ordered_similarity(read(a), read(b), similarity) >= similarity for a, b in zip(left, right)])
+        return pd.Series([are_similar(read(a), read(b), similarity) for a, b in zip(left, right)])
+
+    @F.pandas_udf("array<long>")
+    def keys(tags: pd.Series) -> pd.Series:
+        return tags.map(lambda t: finer_keys(occurrence_labelled(mix(np.frombuffer(t, "<u4") * _SPREAD))).view(np.int64))
 
     # One plan at every size: shingles are dealt by document, never joined to a broadcast list.
     wanted = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     tags = docs.select("doc_id", shingle_tags("text").alias("tags")).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     tags = stored(tags, "near-duplicate-shingles")
-    return lambda pairs: (
+    compare = lambda pairs: (
         pairs.join(tags.select(F.col("doc_id").alias("a"), F.col("tags").alias("left")), "a")
         .join(tags.select(F.col("doc_id").alias("b"), F.col("tags").alias("right")), "b")
         .where(similar("left", "right"))
         .select("a", "b")
     )
+    return compare, lambda ids: ids.join(tags.withColumnRenamed("doc_id", "id"), "id").select("id", F.explode(keys("tags")).alias("bucket"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

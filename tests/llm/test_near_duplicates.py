@@ -1,11 +1,12 @@
 """Near-duplicate classes against all pairs, on texts made up for the test."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
-from newsflow.llm.near_duplicates import band_keys, common_in_order, near_duplicate_classes, ordered_similarity
+from newsflow.llm.near_duplicates import are_similar, band_keys, common_in_order, near_duplicate_classes, ordered_similarity
 from newsflow.llm.words import occurrence_labelled, shingle_hashes, word_hashes
 
 
@@ -77,3 +78,39 @@ def test_common_in_order_matches_the_textbook(seed):
         for j, y in enumerate(b):
             best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
     assert common_in_order(np.array(a, np.uint32), np.array(b, np.uint32), 50) == best[-1][-1]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_band_limits_how_far_apart_matches_lie(seed):
+    rng = random.Random(seed)
+    a, b = ([rng.randrange(8) for _ in range(rng.randrange(1, 40))] for _ in range(2))
+    a[0], b[0], a[-1], b[-1] = 100, 101, 102, 103  # no common ends, which are matched whatever the band
+    for band in (0, 1, 3, 10):
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = max(best[i][j] + (x == y and abs(i - j) <= band), best[i][j + 1], best[i + 1][j])
+        assert common_in_order(np.array(a, np.uint32), np.array(b, np.uint32), band) == best[-1][-1]
+
+
+def test_long_copies_are_aligned_in_time_that_grows_with_their_length():
+    rng = np.random.default_rng(4)
+    took = []
+    for n in (50_000, 400_000):
+        a = rng.integers(0, 2**32, n, dtype=np.uint32)
+        b = a.copy()
+        b[:: n // 500] = 7
+        b = np.delete(b, [5, n // 2])
+        start = time.process_time()
+        assert are_similar(a, b, 0.8) and not are_similar(a, b[: n // 2], 0.8)
+        took.append(time.process_time() - start)
+    assert took[1] < 16 * took[0] + 1
+
+
+def test_texts_that_share_a_long_passage_are_left_apart(docs):
+    rng = random.Random(9)
+    passage = _text(rng, 60)
+    texts = [" ".join(_text(rng, 50) + passage + _text(rng, 50)) for _ in range(300)]
+    copy = texts[7].replace(texts[7].split()[3], "changed")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs([*texts, copy])).collect()}
+    assert got == {i: i for i in range(300)} | {300: 7}
