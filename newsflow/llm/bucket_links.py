@@ -2,9 +2,10 @@
 
 Comparing all members of a bucket is too much for large groups, and not needed: two texts of
 one class need no comparison of their own. Members are first compared with a few leaders of their
-bucket, twice, which unites groups of near copies. What is still open then are mostly texts
-that share a passage but little else. They are dealt anew by finer keys, which only much more similar
-texts share, and every pair that meets there in different classes is compared, in blocks of limited size.
+bucket, twice, which unites groups of near copies. What is still open then are mostly texts that
+share a passage, or an original, but too little else. A text can only have in common with another what
+occurs in other open texts at all. Where that is too little, the pair can't be similar; every other
+pair of members in different classes is compared.
 """
 
 from __future__ import annotations
@@ -34,14 +35,20 @@ def _with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _across_classes(members: DataFrame) -> DataFrame:
-    """Every pair ``a, b`` of members that share a bucket but not a class."""
+def _across_classes(members: DataFrame, least: float) -> DataFrame:
+    """Every pair ``a, b`` of members that share a bucket but not a class, and could reach the similarity ``least``.
+
+    ``members`` has ``id, bucket, class, n``, the text's ``size`` and how much of it was ``seen`` elsewhere. Buckets are
+    joined in blocks of limited size.
+    """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = members.select("bucket", "id", "class", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
-    left = own.select("bucket", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    right = own.select("bucket", F.col("id").alias("b"), F.col("class").alias("class_b"), F.col("own").alias("j"), F.explode(F.sequence(F.lit(0), "own")).alias("i"))
-    pairs = left.join(right, ["bucket", "i", "j"]).where("class_a != class_b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    own = members.where(F.col("seen") >= least * F.col("size") - 1e-6).withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id"), blocks).cast("int")})
+    side = lambda end, *dealt: own.select("bucket", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "size", "seen")], *dealt)
+    left = side("a", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
+    right = side("b", F.col("own").alias("j"), F.explode(F.sequence(F.lit(0), "own")).alias("i"))
+    enough = F.least("seen_a", "seen_b") >= least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    pairs = left.join(right, ["bucket", "i", "j"]).where((F.col("class_a") != F.col("class_b")) & enough)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,12 +60,13 @@ def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def bucket_links(
-    members: DataFrame, similar: Callable[[DataFrame], DataFrame], finer: Callable[[DataFrame], DataFrame], purpose: str
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], seen: Callable[[DataFrame], DataFrame], least: float, purpose: str
 ) -> DataFrame:
-    """Pairs ``a, b`` of similar texts that connect the members of each bucket as far as they are alike.
+    """Pairs ``a, b`` of similar texts. Any two similar texts that share a bucket are connected by them.
 
-    ``members`` has ``id, bucket, n``, the size of the bucket; ``similar`` keeps the similar ones of some pairs ``a, b``;
-    ``finer`` gives the finer keys of some ids, as rows ``id, bucket``. ``purpose`` names the intermediate tables.
+    ``members`` has ``id, bucket, n``, the size of the bucket; ``similar`` keeps the pairs ``a, b`` whose common part is at
+    least ``least`` of both texts together; ``seen`` gives for some ids ``id, size, seen``: a text's parts, and those of them that
+    other texts among the ids have, too. ``purpose`` names the intermediate tables.
     """
     spread = members.groupBy("id").agg(F.sum("n").alias("spread"))
     orders = lambda start: [F.max_by("id", F.xxhash64("id", F.lit(start + k))) for k in range(LEADER_ORDERS)]
@@ -71,6 +79,6 @@ def bucket_links(
     links = links.unionByName(stored(similar(stored(_with_leaders(left, leaders), f"{purpose}-pairs")), f"{purpose}-links")).distinct()
 
     left = stored(_open_members(left, links), f"{purpose}-open")
-    keys = stored(finer(left.select("id").distinct()), f"{purpose}-keys")
-    pairs = stored(_across_classes(_open_members(keys, links)), f"{purpose}-pairs")
+    shares = stored(seen(left.select("id").distinct()), f"{purpose}-shares")
+    pairs = stored(_across_classes(left.join(shares, "id"), least), f"{purpose}-pairs")
     return links.unionByName(stored(similar(pairs), f"{purpose}-links"))

@@ -9,7 +9,7 @@ band meet in a bucket. At a similarity of 0.8 a pair misses all 20 bands less th
 
 Large groups of near copies don't produce all their pairs: members of a bucket are compared
 with a few leaders first, and then with each other only where they are in different classes and
-agree in four sketches at once. A pair is a link when the shingles that both texts hold in the same order make up at least
+enough of both texts occurs in other texts at all. A pair is a link when the shingles that both texts hold in the same order make up at least
 ``similarity`` of all their shingles. Classes are the connected components of links.
 
 Equal texts share one digest; only one of them is compared with other texts.
@@ -33,15 +33,11 @@ from newsflow.sources.tables import read_table
 
 WIDTH, SIMILARITY = 5, 0.8
 BANDS, SKETCHES_PER_BAND = 20, 2
-# Finer keys join four sketches each. A pair at a similarity of 0.8 misses all of them about once in 300 times,
-# one at 0.3 meets in any about once in 500.
-FINER_KEYS, SKETCHES_PER_KEY = 128, 4
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _RNG = np.random.default_rng(2)
 _MULTIPLY = _RNG.integers(0, 2**31, BANDS * SKETCHES_PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _ADD = _RNG.integers(0, 2**32, BANDS * SKETCHES_PER_BAND, dtype=np.uint32)
-_CHOSEN = np.stack([_RNG.permutation(BANDS * SKETCHES_PER_BAND)[:SKETCHES_PER_KEY] for _ in range(FINER_KEYS)])
 
 
 def order_sketches(labelled: np.ndarray) -> np.ndarray:
@@ -66,19 +62,10 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
 
 def band_keys(labelled: np.ndarray) -> np.ndarray:
     """One 64-bit bucket key per band."""
-    return _joined(order_sketches(labelled).reshape(BANDS, SKETCHES_PER_BAND))
-
-
-def finer_keys(labelled: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key per choice of four sketches."""
-    return _joined(order_sketches(labelled)[_CHOSEN])
-
-
-def _joined(sketches: np.ndarray) -> np.ndarray:
-    """One key per row of sketches; rows at different places have different keys."""
-    key = np.arange(len(sketches), dtype=np.uint64)
-    for column in sketches.T:
-        key = mix(key * np.uint64(5) + column)
+    sketches = order_sketches(labelled).reshape(BANDS, SKETCHES_PER_BAND)
+    key = np.arange(BANDS, dtype=np.uint64)
+    for i in range(SKETCHES_PER_BAND):
+        key = mix(key * np.uint64(5) + sketches[:, i])
     return key
 
 
@@ -179,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "near-duplicate-buckets")
-    links = stored(bucket_links(members, *_comparer(docs, members, similarity), "near-duplicate"), "near-duplicate-links")
+    links = stored(bucket_links(members, *_comparer(docs, members, similarity), similarity, "near-duplicate"), "near-duplicate-links")
     classes = linked_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("node").alias("links"))
     linked = classes.join(ends, "node", "left").withColumnRenamed("node", "id")
@@ -188,7 +175,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def _comparer(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Two functions: one keeps the pairs ``a, b`` of members whose texts are similar enough, one gives members' finer keys."""
+    """Two functions: one keeps the pairs ``a, b`` of members whose texts are similar enough, one counts
+    the shingles of some members, ``size``, and those that others of them have too, ``seen``."""
 
     @F.pandas_udf("binary")
     def shingle_tags(texts: pd.Series) -> pd.Series:
@@ -200,8 +188,14 @@ def _comparer(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[C
         return pd.Series([are_similar(read(a), read(b), similarity) for a, b in zip(left, right)])
 
     @F.pandas_udf("array<long>")
-    def keys(tags: pd.Series) -> pd.Series:
-        return tags.map(lambda t: finer_keys(occurrence_labelled(mix(np.frombuffer(t, "<u4") * _SPREAD))).view(np.int64))
+    def labelled(tags: pd.Series) -> pd.Series:
+        return tags.map(lambda t: occurrence_labelled(mix(np.frombuffer(t, "<u4") * _SPREAD)).view(np.int64))
+
+    def seen(ids: DataFrame) -> DataFrame:
+        chosen = ids.join(tags.withColumnRenamed("doc_id", "id"), "id")
+        only = chosen.select("id", F.explode(labelled("tags")).alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("id").alias("n")).where("n = 1")
+        size = (F.length("tags") / 4).cast("long")
+        return chosen.select("id", size.alias("size")).join(only.groupBy("id").agg(F.count("n").alias("own")), "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("seen"))
 
     # One plan at every size: shingles are dealt by document, never joined to a broadcast list.
     wanted = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
@@ -213,7 +207,7 @@ def _comparer(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[C
         .where(similar("left", "right"))
         .select("a", "b")
     )
-    return compare, lambda ids: ids.join(tags.withColumnRenamed("doc_id", "id"), "id").select("id", F.explode(keys("tags")).alias("bucket"))
+    return compare, seen
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
