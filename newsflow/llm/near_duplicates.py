@@ -125,7 +125,8 @@ def are_similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     length in time that grows with their length."""
     total = len(a) + len(b)
     needed = int(np.ceil(least / (1 + least) * total - 1e-9))
-    if needed > min(len(a), len(b)):
+    # Most pairs have too little in common in any order, which is quick to see.
+    if needed > min(len(a), len(b)) or min(np.isin(a, b).sum(), np.isin(b, a).sum()) < needed:
         return False
     widest = max(len(a), len(b)) - needed
     band = 64 + abs(len(a) - len(b))
