@@ -7,8 +7,9 @@ words are taken out of the counts first, so that no text vouches for itself. The
 score is the mean logarithm over its words.
 
 Every n-gram of the text is counted, however rare. Documents are gathered into blocks; each
-block deals its distinct n-grams into partitions by hash, where they are added up, and gets
-the totals back. An n-gram so travels once per block, and no count table has to fit one machine.
+block deals its distinct n-grams into partitions by hash, where they are added up, and hears back
+how often other blocks have them. An n-gram so travels once per block, only those that several
+blocks have get an answer, and no count table has to fit one machine.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from newsflow.sources.tables import read_table
 
 BACKOFF = 0.4
 LONGEST = 3
-BLOCK_WORDS = 1 << 20
-WORDS_PER_PARTITION = 2_000_000
+BLOCK_WORDS = 1 << 19
+WORDS_PER_PARTITION = 1_000_000
 KEY_BYTES = 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,11 +74,14 @@ def _block(row) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row.sizes, "<u4").astype(np.int64), _from_planes(row.vocabulary, 8)[words]
 
 
-def _log_scores(sizes: np.ndarray, words: np.ndarray, totals: np.ndarray, all_words: int) -> np.ndarray:
-    """Sum of log scores per document; ``totals``: counts of the block's distinct n-grams by key."""
+def _log_scores(sizes: np.ndarray, words: np.ndarray, elsewhere: list[tuple[np.ndarray, np.ndarray]], all_words: int) -> np.ndarray:
+    """Sum of log scores per document; ``elsewhere``: places among the block's distinct n-grams, sorted by
+    key, and how often other blocks have those."""
     levels = _ngrams(sizes, words)
     docs = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.unique(np.concatenate([keys for _, keys in levels]), return_inverse=True)[1]
+    _, place, totals = np.unique(np.concatenate([keys for _, keys in levels]), return_inverse=True, return_counts=True)
+    for shared, count in elsewhere:
+        totals[shared] += count
     others = []  # per length and last word: how often other documents have the n-gram
     for ends, _ in levels:
         here, place = place[: len(ends)], place[len(ends) :]
@@ -138,23 +142,28 @@ def predictability(docs: DataFrame) -> DataFrame:
                 keys, n = np.unique(np.concatenate([k for _, k in _ngrams(*_block(row))]), return_counts=True)
                 borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 cuts = [(k, a, b) for k, (a, b) in enumerate(zip(borders.tolist(), borders[1:].tolist())) if a < b]
-                rows = [(k, row.block, _planes(keys[a:b] >> low, KEY_BYTES), _planes(n[a:b], 4)) for k, a, b in cuts]
-                yield pd.DataFrame(rows, columns=["part", "block", "keys", "n"])
+                rows = [(k, row.block, a, _planes(keys[a:b] >> low, KEY_BYTES), _planes(n[a:b], 4)) for k, a, b in cuts]
+                yield pd.DataFrame(rows, columns=["part", "block", "start", "keys", "n"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         place = np.unique(np.concatenate([_from_planes(k, KEY_BYTES) for k in rows["keys"]]), return_inverse=True)[1]
-        totals = np.bincount(place, np.concatenate([_from_planes(n, 4) for n in rows["n"]])).astype(np.int64)[place]
-        borders = np.cumsum([len(n) // 4 for n in rows["n"]])[:-1]
-        return pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": [_planes(t, 8) for t in np.split(totals, borders)]})
-
-    def score(blocks: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        totals = np.bincount(place, np.concatenate([_from_planes(n, 4) for n in rows["n"]]))
+        answers, done = [], 0
+        for row in rows.itertuples(index=False):
+            own = _from_planes(row.n, 4).astype(np.int64)
+            others = totals[place[done : done + len(own)]].astype(np.int64) - own
+            answers.append((row.block, row.start, np.packbits(others > 0).tobytes(), _planes(others[others > 0], 8)))
+            done += len(own)
+        return pd.DataFrame([a for a in answers if a[3]], columns=["block", "start", "shared", "others"])
+
+    def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(blocks.itertuples(index=False))
         sizes, words = _block(row)
-        # Partitions are ranges of keys, so in their order the totals follow the sorted keys.
-        counts = np.concatenate([np.empty(0, np.int64), *(_from_planes(t, 8).astype(np.int64) for t in totals.sort_values("part")["totals"])])
-        return pd.DataFrame({"doc_id": row.ids, "n_words": sizes, "total": _log_scores(sizes, words, counts, all_words)})
+        places = lambda answer: answer.start + np.flatnonzero(np.unpackbits(np.frombuffer(answer.shared, np.uint8)))
+        elsewhere = [(places(a), _from_planes(a.others, 8).astype(np.int64)) for a in answers.itertuples(index=False)]
+        return pd.DataFrame({"doc_id": row.ids, "n_words": sizes, "total": _log_scores(sizes, words, elsewhere, all_words)})
 
-    counted = blocks.mapInPandas(deal, "part int, block string, keys binary, n binary").groupBy("part").applyInPandas(add_up, "block string, part int, totals binary")
+    counted = blocks.mapInPandas(deal, "part int, block string, start int, keys binary, n binary").groupBy("part").applyInPandas(add_up, "block string, start int, shared binary, others binary")
     scores = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(score, f"doc_id {kind}, n_words long, total double")
     scores = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     return scores.select("doc_id", "n_words", F.when(F.col("n_words") > 1, F.col("total") / (F.col("n_words") - 1)).alias("score"))
