@@ -73,7 +73,8 @@ def test_rare_words_keep_their_own_counts_in_a_large_table(docs):
 
 
 def test_search_matches_scoring_everything(docs, odd_texts, monkeypatch):
-    monkeypatch.setattr("newsflow.llm.text_search.SHARD_DOCUMENTS", 50)
+    monkeypatch.setattr("newsflow.llm.text_search.SHARD_WORDS", 1000)
+    monkeypatch.setattr("newsflow.llm.text_search.QUERY_WORDS", 100)
     monkeypatch.setattr("newsflow.llm.text_search.BLOCK", 4)
     texts = _random_texts(150) + ["same words twice"] * 12 + [t for t in odd_texts if t is None or len(t) < 1000]
     table = docs(texts)
@@ -93,6 +94,8 @@ def test_search_matches_scoring_everything(docs, odd_texts, monkeypatch):
         want = sorted(scores)[:5]
         assert [s for _, s in got[q]] == pytest.approx([-s for s, _ in want], rel=1e-5)
     assert [i for i, _ in got[151]] == [150, 151, 152, 153, 154]
+    twice = table.where("doc_id = 0").union(table.where("doc_id = 0"))
+    assert [r.score for r in best_matches(table, twice, k=5).orderBy("rank").collect()] == pytest.approx([s for _, s in got[0]])
     assert best_matches(table.limit(0), table.limit(0)).collect() == []
 
 
