@@ -37,12 +37,13 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of each number, all first bytes first. Sorted or small numbers so
-    have long runs of equal bytes, which the compression of shuffled data removes."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of each number, compressed, all first bytes first: small numbers so
+    have long runs of equal bytes."""
+    return zlib.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, width: int) -> np.ndarray:
+    data = zlib.decompress(data)
     values = np.zeros((len(data) // width, 8), np.uint8)
     values[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
     return values.view("<u8").ravel()
@@ -70,7 +71,7 @@ def _ngrams(sizes: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.n
 
 def _block(row) -> tuple[np.ndarray, np.ndarray]:
     """Words per document, and the hash of every word, of a stored block."""
-    words = _from_planes(zlib.decompress(row.words), 4)
+    words = _from_planes(row.words, 4)
     return np.frombuffer(row.sizes, "<u4").astype(np.int64), _from_planes(row.vocabulary, 8)[words]
 
 
@@ -110,9 +111,12 @@ def predictability(docs: DataFrame) -> DataFrame:
         ids, hashes, held = [], [], 0
 
         def block() -> pd.DataFrame:
-            vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+            vocabulary, words, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            frequent = np.argsort(-n, kind="stable")  # frequent words get small numbers
+            number = np.empty(len(frequent), np.int64)
+            number[frequent] = np.arange(len(frequent))
             sizes = np.array([len(h) for h in hashes], "<u4")
-            row = (uuid.uuid4().hex, held, ids, sizes.tobytes(), zlib.compress(_planes(words, 4), 1), _planes(vocabulary, 8))
+            row = (uuid.uuid4().hex, held, ids, sizes.tobytes(), _planes(number[words], 4), _planes(vocabulary[frequent], 8))
             return pd.DataFrame([row], columns=["block", "n_words", "ids", "sizes", "words", "vocabulary"])
 
         for batch in batches:
@@ -134,7 +138,11 @@ def predictability(docs: DataFrame) -> DataFrame:
     bits = max(6, int(np.ceil(np.log2(max(1, all_words / WORDS_PER_PARTITION)))))
 
     # A partition's keys agree in their first bits; the next six bytes tell its few million apart.
-    low = np.uint64(max(0, 64 - bits - 8 * KEY_BYTES))
+    low, kept = np.uint64(max(0, 64 - bits - 8 * KEY_BYTES)), np.uint64(2 ** (8 * KEY_BYTES) - 1)
+
+    def steps(keys: np.ndarray) -> bytes:
+        """Sorted keys as the steps between them, which are smaller."""
+        return _planes(np.diff((keys >> low) & kept, prepend=np.uint64(0)), KEY_BYTES)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,11 +150,11 @@ def predictability(docs: DataFrame) -> DataFrame:
                 keys, n = np.unique(np.concatenate([k for _, k in _ngrams(*_block(row))]), return_counts=True)
                 borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 cuts = [(k, a, b) for k, (a, b) in enumerate(zip(borders.tolist(), borders[1:].tolist())) if a < b]
-                rows = [(k, row.block, a, _planes(keys[a:b] >> low, KEY_BYTES), _planes(n[a:b], 4)) for k, a, b in cuts]
+                rows = [(k, row.block, a, steps(keys[a:b]), _planes(n[a:b], 4)) for k, a, b in cuts]
                 yield pd.DataFrame(rows, columns=["part", "block", "start", "keys", "n"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        place = np.unique(np.concatenate([_from_planes(k, KEY_BYTES) for k in rows["keys"]]), return_inverse=True)[1]
+        place = np.unique(np.concatenate([np.cumsum(_from_planes(k, KEY_BYTES)) for k in rows["keys"]]), return_inverse=True)[1]
         totals = np.bincount(place, np.concatenate([_from_planes(n, 4) for n in rows["n"]]))
         answers, done = [], 0
         for row in rows.itertuples(index=False):
