@@ -5,11 +5,11 @@ certain; the rest is a sample in which a document is included with probability
 ``p = f - floor(f)``. Each document draws a fixed random number ``u`` from its id and ranks
 by its random odds over its inclusion odds, ``(u / (1 - u)) / (p / (1 - p))``. Lowest
 ranks are taken until their words reach what is left of the target, so the size of the
-sample is fixed and not a matter of luck. One more document that fits the remaining gap
-best completes each source.
+sample is fixed and not a matter of luck. Documents too long for what is left are passed over,
+and one more document that fits the remaining gap best completes each source.
 
-The cut in a source's ranking comes from sums over rank intervals, never from a sort of the
-source's documents.
+What is taken of a source's ranking comes from sums over a fixed number of rank intervals, never
+from a sort of the source's documents.
 """
 
 from __future__ import annotations
@@ -78,35 +78,56 @@ def _interval(certain: Column, seed: int) -> Column:
     return F.when(p > 0, F.least(F.floor(rank / (1 + rank) * INTERVALS**2), F.lit(INTERVALS**2 - 1))).otherwise(INTERVALS**2 - 1).cast("int")
 
 
+_TAKEN = "struct<left: double, runs: array<struct<first: int, last: int>>, running: boolean>"
+
+
+def _take(taken: Column, interval: Column) -> Column:
+    """Take a rank interval if its words fit what is left: it makes the last run longer or starts a new one."""
+    at, runs = interval["interval"], taken["runs"]
+    longer = F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(F.struct(F.element_at(runs, -1)["first"].alias("first"), at.alias("last"))))
+    more = F.when(taken["running"], longer).otherwise(F.concat(runs, F.array(F.struct(at.alias("first"), at.alias("last")))))
+    left = taken["left"] - interval["words"]
+    return F.when(left >= 0, F.struct(left.alias("left"), more.alias("runs"), F.lit(True).alias("running"))).otherwise(
+        F.struct(taken["left"].alias("left"), runs.alias("runs"), F.lit(False).alias("running"))
+    ).cast(_TAKEN)
+
+
+def _in_runs(interval: Column) -> Column:
+    return F.coalesce(F.exists("runs", lambda run: interval.between(run["first"], run["last"])), F.lit(False))
+
+
 def sampling_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
-    """One row per source: ``source, source_size, target, factor`` (target over size), ``cut`` (rank
-    intervals below it are taken) and ``extra`` (one more document's id). ``docs`` has ``doc_id, source, size``."""
+    """One row per source: ``source, source_size, target, factor`` (target over size), ``runs`` (of rank
+    intervals that are taken) and ``extra`` (one more document's id). ``docs`` has ``doc_id, source, size``."""
     targets = source_targets(docs, weights, most).withColumn("factor", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     ranked = _with_own_source(docs, targets).select("source", "doc_id", "size", "factor", "source_size", "target", _interval(F.col("factor"), seed).alias("interval"))
     left = F.col("target") - F.floor("factor") * F.col("source_size")
     fine = ranked.groupBy("source", "interval").agg(F.sum("size").alias("words"), F.first(left).alias("left"))
     fine = fine.withColumn("coarse", F.floor(F.col("interval") / INTERVALS))
-    coarse = fine.groupBy("source", "coarse").agg(F.sum("words").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("coarse").rowsBetween(Window.unboundedPreceding, -1)
-    coarse = coarse.select("source", F.col("coarse").alias("c"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source", "coarse").orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = _with_source(fine, coarse).where("coarse = c").select(
-        "source", "interval", "left", (F.col("before") + F.sum("words").over(inside)).alias("reached")
-    )
-    fits = F.col("reached") <= F.col("left")
-    cuts = reached.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("interval"))) + 1, F.lit(0)).alias("cut"),
-        (F.first("left") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.lit(0))).alias("gap"),
-    )
+    part = F.sort_array(F.collect_list(F.struct("interval", "words"))).alias("part")
+    coarse = fine.groupBy("source", "coarse").agg(part, F.first("left").alias("left"))
+    by_source = coarse.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("coarse", "part"))).alias("parts"), F.first("left").alias("left"))
+    ranked_sums = by_source.select("source", "left", F.flatten(F.transform("parts", lambda p: p["part"])).alias("ranking"))
+    start = lambda left, runs: F.struct(left.alias("left"), runs.alias("runs"), F.lit(False).alias("running")).cast(_TAKEN)
+    cuts = ranked_sums.withColumn("taken", F.aggregate("ranking", start(F.col("left"), F.array()), _take)).withColumn("runs", F.col("taken.runs"))
+    # Where all that was passed over is too long for the gap, the shortest of it may leave less of a gap when taken first.
+    passed = F.filter("ranking", lambda x: (x["words"] > 0) & (x["words"] <= F.col("left")) & ~_in_runs(x["interval"]))
+    cuts = cuts.withColumn("passed", F.array_min(F.transform(passed, lambda x: F.struct(x["words"], x["interval"]))))
+    at = F.col("passed.interval")
+    others = F.filter("ranking", lambda x: x["interval"] != at)
+    again = F.aggregate(others, start(F.col("left") - F.col("passed.words"), F.array(F.struct(at.alias("first"), at.alias("last")))), _take)
+    cuts = cuts.withColumn("again", F.when(at.isNotNull(), again))
+    better = F.when(F.col("again.left") < F.col("taken.left"), F.col("again")).otherwise(F.col("taken"))
+    cuts = stored(cuts.select("source", better.alias("taken")), "mix-runs").select("source", "taken.runs", F.col("taken.left").alias("gap"))
     # Of the documents not taken, the one whose size comes nearest to the gap, if it helps.
-    rest = _with_own_source(ranked, cuts).where("interval >= cut and size > 0 and size < 2 * gap")
+    rest = _with_own_source(ranked, cuts).where(~_in_runs(F.col("interval")) & F.expr("size > 0 and size < 2 * gap"))
     extra = rest.groupBy("source").agg(F.min_by("doc_id", F.struct(F.abs(F.col("size") - F.col("gap")), "doc_id")).alias("extra"))
-    return _with_source(_with_source(targets, cuts, "left"), extra, "left").select("source", "source_size", "target", "factor", "cut", "extra")
+    return _with_source(_with_source(targets, cuts, "left"), extra, "left").select("source", "source_size", "target", "factor", "runs", "extra")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``copies``, ``source_size`` and ``target`` to rows with ``doc_id, source``."""
-    sampled = (_interval(F.col("factor"), seed) < F.col("cut")) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
+    sampled = _in_runs(_interval(F.col("factor"), seed)) | F.coalesce(F.col("doc_id") == F.col("extra"), F.lit(False))
     copies = F.floor("factor") + F.when(sampled & (F.col("factor") > F.floor("factor")), 1).otherwise(0)
     return _with_own_source(docs, plan).select(*docs.columns, copies.cast("int").alias("copies"), "source_size", "target")
 
@@ -118,7 +139,8 @@ def _sizes(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with its columns.
 
-    Needs ``doc_id, text, source``. Rows that repeat an id are taken alike. Reruns agree.
+    Needs ``doc_id, text, source``. Rows that repeat an id are taken alike; null and empty texts have no
+    words and may be taken or not. Reruns agree.
     """
     counted = with_copies(docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), stored(sampling_plan(_sizes(docs)), "mix"))
     return counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
