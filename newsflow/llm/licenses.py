@@ -1,6 +1,6 @@
 """Find known licence texts and notices by the digest of their canonical form.
 
-A text is made canonical first: lower case, copyright lines dropped, punctuation and white
+A text is made canonical first: copyright lines dropped, lower case, punctuation and white
 space reduced to single spaces, equivalent spellings unified. Two texts with the same
 canonical form have the same SHA-256 digest, so recognising a licence is one hash join
 against a table of known digests. Whole documents are looked up, and each of their lines,
@@ -120,9 +120,17 @@ def full_texts() -> list[tuple[str, str]]:
     return texts + [(name, re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", text)) for name, text in texts]
 
 
+# A line that begins with a copyright sign, or with "copyright" and a sign, a year or a holder's name. Wrapped
+# lines of a licence may begin with the word alone, as in "copyright notice and this permission notice".
+COPYRIGHT_LINE = (
+    r"(?m)^[ \t]*(?:©|(?i:copyright)[ \t]*(?:\([cC]\)|©)|(?i:copyright|\(c\))[^\n]*\b(?:19|20)\d\d\b"
+    r"|Copyright[ \t:]+(?:by[ \t]+)?[\p{Lu}<\[{])[^\n]*$"
+)
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text; empty for null and for texts without letters or digits."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(copyright|\(c\)|©)[^\n]*$", " ")
+    text = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " "))
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
     def spelled(text: Column) -> Column:
@@ -148,7 +156,8 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences found in ``docs`` (``doc_id, text``): ``doc_id, license, trainable, whole_text, places``.
 
     ``whole_text`` tells whether the document is nothing but the licence; ``places`` is the number of
-    lines, paragraphs or whole texts that carry it. Documents without a known licence have no row.
+    lines, paragraphs or whole texts that carry it. Documents without a known licence have no row,
+    null and empty texts included; rows that share an id are looked up as one document's parts.
     """
     text = F.coalesce("text", F.lit(""))
     whole = F.array(F.struct(text.alias("text"), F.lit(True).alias("whole")))

@@ -115,6 +115,24 @@ def test_licences_are_found_whatever_their_first_word(spark, docs):
     assert got == {(0, "AGPL-3.0", True), (1, "LGPL-3.0", False), (2, "MIT", True), (3, "MIT", True)}
 
 
+def test_wrapped_lines_that_begin_with_copyright_stay(spark, docs):
+    from newsflow.llm.licenses import ISC_TEXT, MIT_TEXT
+
+    isc = """ISC License
+
+Copyright (c) 2004-2010 by Some Holder, Inc.
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+""" + ISC_TEXT[ISC_TEXT.index("THE SOFTWARE") :]
+    mit = "Copyright Some Holder\n\n" + MIT_TEXT.replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")
+    found = find_licenses(docs([isc, mit]), known_digests(spark)).where("whole_text").collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "ISC"), (1, "MIT")}
+    assert find_licenses(docs([]), known_digests(spark)).collect() == []
+
+
 def test_full_licence_texts_and_file_headers(spark, docs):
     from newsflow.llm.licenses import TEXTS
 
