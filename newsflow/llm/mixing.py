@@ -109,10 +109,12 @@ def sampling_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: i
     by_source = coarse.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("coarse", "part"))).alias("parts"), F.first("left").alias("left"))
     ranked_sums = by_source.select("source", "left", F.flatten(F.transform("parts", lambda p: p["part"])).alias("ranking"))
     start = lambda left, runs: F.struct(left.alias("left"), runs.alias("runs"), F.lit(False).alias("running")).cast(_TAKEN)
-    cuts = ranked_sums.withColumn("taken", F.aggregate("ranking", start(F.col("left"), F.array()), _take)).withColumn("runs", F.col("taken.runs"))
+    # Written at each step: inside a lambda, an unwritten column would be computed again for every interval.
+    cuts = ranked_sums.withColumn("taken", F.aggregate("ranking", start(F.col("left"), F.array()), _take))
+    cuts = stored(cuts, "mix-first").withColumn("runs", F.col("taken.runs"))
     # Where all that was passed over is too long for the gap, the shortest of it may leave less of a gap when taken first.
     passed = F.filter("ranking", lambda x: (x["words"] > 0) & (x["words"] <= F.col("left")) & ~_in_runs(x["interval"]))
-    cuts = cuts.withColumn("passed", F.array_min(F.transform(passed, lambda x: F.struct(x["words"], x["interval"]))))
+    cuts = stored(cuts.withColumn("passed", F.array_min(F.transform(passed, lambda x: F.struct(x["words"], x["interval"])))), "mix-passed")
     at = F.col("passed.interval")
     others = F.filter("ranking", lambda x: x["interval"] != at)
     again = F.aggregate(others, start(F.col("left") - F.col("passed.words"), F.array(F.struct(at.alias("first"), at.alias("last")))), _take)
