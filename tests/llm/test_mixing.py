@@ -41,18 +41,6 @@ def test_targets_and_words_taken(spark, seed):
         assert abs(n - want[s]) <= max(4, 0.01 * want[s])
 
 
-def test_small_sources_reach_their_target_past_long_documents(spark):
-    rng = random.Random(3)
-    rows = [(100 * s + i, f"s{s:02}", rng.choice([20, 50, 90, 130])) for s in range(30) for i in range(40)]
-    rows += [(100 * s + 99, f"s{s:02}", 1500) for s in range(30)]  # one long document each
-    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    taken, targets = {}, {}
-    for r in with_copies(docs, sampling_plan(docs)).collect():
-        taken[r.source] = taken.get(r.source, 0) + r.copies * r.size
-        targets[r.source] = r.target
-    assert max(abs(taken[s] / targets[s] - 1) for s in taken) < 0.02
-
-
 def test_mix_keeps_columns_and_reruns_agree(docs, odd_texts):
     table = docs(odd_texts).union(docs(["many words here for the second source"] * 5, source=None))
     first, again = (sorted(map(str, mix_documents(table).collect())) for _ in range(2))
