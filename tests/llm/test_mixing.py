@@ -46,3 +46,25 @@ def test_mix_keeps_columns_and_reruns_agree(docs, odd_texts):
     first, again = (sorted(map(str, mix_documents(table).collect())) for _ in range(2))
     assert first == again and mix_documents(table).columns == table.columns
     assert mix_documents(table.limit(0)).collect() == []
+
+
+def _misses(docs):
+    words, aims = {}, {}
+    for r in with_copies(docs, sampling_plan(docs)).collect():
+        words[r.source] = words.get(r.source, 0) + r.copies * r.size
+        aims[r.source] = r.target
+    return {s: abs(words[s] - aims[s]) / aims[s] for s in aims}
+
+
+def test_small_sources_meet_their_targets(spark):
+    rng = random.Random(5)
+    rows = [(i, f"s{i % 60:02}", int(rng.lognormvariate(5, 1)) + 1) for i in range(2400)]
+    assert max(_misses(spark.createDataFrame(rows, "doc_id long, source string, size long")).values()) < 0.01
+
+
+def test_a_very_long_document_does_not_spoil_its_source(spark):
+    # Source "b" holds one document as long as all its others together.
+    rows = [(i, "ab"[i % 2], 10 + i % 90) for i in range(4000)] + [(9001, "b", 109_000), (9002, "c", 50_000)]
+    rows += [(10_000 + i, "c", 20) for i in range(500)]
+    misses = _misses(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    assert misses["a"] < 0.001 and misses["b"] < 0.001 and misses["c"] < 0.5
