@@ -1,17 +1,16 @@
 """Toxicity scores from weak supervision.
 
-Many cheap voters look at each text: word lists (general insults in four languages,
-and lists induced from human labels) and patterns (an insult aimed at the reader, an
-insult spelt with symbols). A generative label model, fitted by expectation
-maximisation over the voters' answers, estimates how often each voter fires on toxic
-and on clean texts. Voters that agree beyond what the label explains are discounted, so
-that ten copies of one opinion don't count ten times. The model's posterior labels
-train a linear classifier over the vocabulary's words, and the classifier scores every
-text from its words alone.
-
-Human labels enter as one more voter and as the source of induced word lists. At most
-``max_labelled`` labelled documents are used for fitting, chosen by a hash of their id;
-every document is scored.
+Many cheap voters look at each text: lists of words that human labels tie to toxic texts, and
+patterns (such a word aimed at the reader, or spelt with symbols). A generative label
+model, fitted by expectation maximisation over the voters' answers, estimates how often each
+voter fires on toxic and on clean texts. Voters that agree beyond what the label explains are
+discounted, so that ten copies of one opinion don't count ten times. The model's posterior
+labels train a linear classifier over the vocabulary's words, and the classifier scores
+every text from its words alone.
+
+A human label is one more voter, which has no answer for most texts; the others label those.
+At most ``max_labelled`` labelled and ``max_unlabelled`` other documents are used for fitting, chosen
+by a hash of their id; every document is scored.
 """
 
 from __future__ import annotations
@@ -29,14 +28,9 @@ from newsflow.llm.words import word_hashes
 from newsflow.session import ship_package
 from newsflow.sources.tables import read_table
 
-# General insults: English, German, French, Spanish.
-INSULTS = {
-    "en": "idiot moron stupid dumb imbecile loser pathetic worthless disgusting scum trash clown filth vermin "
-    "bastard asshole bitch shithead dickhead cretin degenerate subhuman",
-    "de": "idiot trottel arschloch dummkopf abschaum drecksau schwachkopf wichser missgeburt hurensohn",
-    "fr": "connard connasse salaud salope crétin abruti imbécile ordure enculé débile",
-    "es": "idiota imbécil estúpido estúpida gilipollas cabrón basura escoria payaso malparido",
-}
+# Words that address the reader: English, German, French, Spanish.
+ADDRESS = "you your u ur du dich dir dein deine ihr tu toi te ton ta vous eres ti tus"
+NEAR = 3  # words between a listed word and the one that it is aimed at, at most
 
 # Letters written as digits or symbols.
 LEET = str.maketrans("013457@$!", "oieastasi")
@@ -60,18 +54,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def _insult_voters(text: str) -> list[bool]:
-    """One vote per language list, then the patterns."""
-    words = re.findall(r"[^\W\d_]+", text)
-    found = set(words)
-    lists = [not found.isdisjoint(v.split()) for v in INSULTS.values()]
-    everything = _ALL_INSULTS
-    aimed = any(w in everything and {"you", "your", "du", "tu", "eres"} & set(words[max(0, i - 3) : i + 2]) for i, w in enumerate(words))
-    spelt = any(w.translate(LEET) in everything for w in re.findall(r"(?=\w*[\d@$!])[\w@$!]{4,}", text))
-    return [*lists, aimed, spelt]
-
-
-_ALL_INSULTS = frozenset(" ".join(INSULTS.values()).split())
+def _pattern_votes(text: str, listed: np.ndarray) -> list[bool]:
+    """Whether a listed word is aimed at the reader, and whether one is spelt with digits or symbols."""
+    words = word_hashes(text)
+    bad, reader = (np.flatnonzero(np.isin(words, some)) for some in (listed, word_hashes(ADDRESS)))
+    aimed = len(bad) and np.any(np.searchsorted(reader, bad - NEAR) < np.searchsorted(reader, bad + NEAR, side="right"))
+    disguised = " ".join(w.translate(LEET) for w in re.findall(r"(?=\w*[\d@$!])[\w@$!]{4,}", text.lower()))
+    return [bool(aimed), bool(np.isin(word_hashes(disguised), listed).any())]
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -144,13 +133,13 @@ def _fit_linear(rows: np.ndarray, cols: np.ndarray, n: int, width: int, target:
     return seen_w, float(seen_b)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000, max_features: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000, max_unlabelled: int = 25_000) -> ToxicityModel:
     """Fit the label model and the classifier.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (0 or 1; null rows are
-    ignored, of several labels of a document the highest counts). Only labels outside
-    ``held_out`` are read. ``max_labelled`` bounds the labelled documents used and
-    ``max_features`` the vocabulary, which keeps the words most tied to the label.
+    ignored, of several labels of a document the highest counts). Rows of ``held_out`` ids are not
+    used, neither label nor text. The vocabulary is every word tied to the label beyond chance. Without any labelled
+    document, all texts get one low score.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -161,7 +150,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000,
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    others = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_unlabelled)
+    others = others.distinct().join(chosen, "doc_id", "left_anti").withColumn("toxic", F.lit(-1))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.unionByName(others)), "doc_id")
 
     def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,22 +166,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000,
     total = chosen.agg(F.count("toxic").alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = total["n"] or 0, total["toxic"] or 0
     base = (toxic + 1) / (n + 2)
-    lift = (F.col("toxic") + 0.5 * base) / (F.col("n") + 0.5)
+    lift = (F.col("toxic") + base) / (F.col("n") + 1)
     z = (F.col("toxic") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) + 0.25)
     vocabulary = (
-        sample.mapInPandas(count_features, "feature long, toxic long, n long")
+        labelled.mapInPandas(count_features, "feature long, toxic long, n long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
         .where(F.col("toxic") >= 2)
         .select("feature", lift.alias("lift"), z.alias("z"))
         .where(F.col("z") >= 3)
-        .orderBy(F.desc("z"), "feature")
-        .limit(max_features)
         .toPandas()
     )
-    seeds = np.array([word_hashes(w)[0] for w in sorted(_ALL_INSULTS)])
-    features = np.unique(np.concatenate([vocabulary["feature"].to_numpy(np.int64).view(np.uint64), seeds, SIZE_MARKS]))
-    # Words seen nearly only in toxic texts become voters, dealt out to several lists.
+    if vocabulary.empty:
+        return ToxicityModel(SIZE_MARKS, np.zeros(len(SIZE_MARKS)), -3.0)
+    features = np.unique(np.concatenate([vocabulary["feature"].to_numpy(np.int64).view(np.uint64), SIZE_MARKS]))
+    # Words seen often, and nearly only in toxic texts, become voters, dealt out to several lists.
     sure = np.sort(vocabulary.loc[vocabulary["lift"] >= 0.8, "feature"].to_numpy(np.int64).view(np.uint64))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,12 +189,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 25_000,
             for text, label in zip(batch["text"], batch["toxic"]):
                 own = text_features(text)
                 induced = np.bincount((own[np.isin(own, sure)] % np.uint64(VOTER_GROUPS)).astype(int), minlength=VOTER_GROUPS) > 0
-                out.append(([int(label), *map(int, _insult_voters((text or "").lower())), *map(int, induced)], np.flatnonzero(np.isin(features, own)).astype(np.int32).tobytes()))
+                out.append(([int(label), *map(int, _pattern_votes(text or "", sure)), *map(int, induced)], np.flatnonzero(np.isin(features, own)).astype(np.int32).tobytes()))
             yield pd.DataFrame(out, columns=["votes", "features"])
 
-    seen = sample.orderBy("doc_id").mapInPandas(vote, "votes array<int>, features binary").toPandas() if n else pd.DataFrame({"votes": [], "features": []})
-    if seen.empty:
-        return ToxicityModel(seeds[np.argsort(seeds)], np.full(len(seeds), 4.0), -3.0)
+    seen = sample.orderBy("doc_id").mapInPandas(vote, "votes array<int>, features binary").toPandas()
     posterior, _ = label_model(np.array(seen["votes"].tolist()), base)
     rows = np.repeat(np.arange(len(seen), dtype=np.int32), [len(x) // 4 for x in seen["features"]])
     cols = np.frombuffer(b"".join(seen["features"]), np.int32)

@@ -1,4 +1,4 @@
-"""Toxicity on made-up texts: insults are the built-in ones and words that only labels reveal."""
+"""Toxicity on made-up texts, with made-up insults that only labels reveal."""
 
 import random
 import zlib
@@ -15,7 +15,7 @@ def test_held_out_accuracy(spark, docs):
         words = [f"w{rng.randrange(800)}" for _ in range(60)]
         bad = rng.random() < 0.2
         if bad:
-            words[5:8] = rng.sample(["idiot", "scum", "zorbat", "glimfen", "trukka", "pelvost"], 3)
+            words[5:8] = rng.sample(["idrot", "scurn", "zorbat", "glimfen", "trukka", "pelvost"], 3)
         texts.append(" ".join(words))
         toxic.append(int(bad))
     labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
@@ -35,6 +35,24 @@ def test_odd_rows_and_missing_labels(spark, docs, odd_texts):
         assert score_toxicity(table.limit(0), fit_toxicity(table.limit(0), labels)).collect() == []
 
 
+def test_unlabelled_texts_take_part_in_fitting(spark, docs):
+    rng = random.Random(4)
+    texts, labels = [], []
+    for i in range(1600):
+        words = [f"w{rng.randrange(300)}" for _ in range(40)]
+        if i % 5 == 0:
+            words[3:6] = rng.sample(["zorbat", "glimfen", "trukka", "pelvost"], 3)
+        if i < 800:
+            labels.append((i, int(i % 5 == 0)))
+        texts.append(" ".join(words))
+    table, votes = docs(texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    alone, both = (fit_toxicity(table, votes, max_unlabelled=n) for n in (0, 25_000))
+    probe = docs(["zorbat glimfen w1 w2 w3", "w4 w5 w6 w7"])
+    for model in (alone, both):
+        assert [r.predicted for r in score_toxicity(probe, model).orderBy("doc_id").collect()] == [1, 0]
+    assert not np.array_equal(alone.weights, both.weights)
+
+
 def test_label_model_weighs_repeated_opinions_once():
     rng = np.random.default_rng(3)
     label = rng.random(4000) < 0.3
