@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsflow.operators.feeds import article_related, explode_articles, ok_responses, with_article_array
 from newsflow.functions.json import variant_kind
+from newsflow.functions.time import utc_day_of_ts
+from newsflow.plans.common import WATCHED_SYMBOLS
 from newsflow.sources.tables import read_table
 
 
@@ -69,3 +73,29 @@ def refetch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("date_to").alias("last_date_to"),
     )
     return out.where(F.col("n_windows") >= 2)
+
+
+def missing_news_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: tuple[str, ...] = WATCHED_SYMBOLS,
+    first_day: _dt.date = _dt.date(2024, 1, 1),
+    last_day: _dt.date = _dt.date(2024, 1, 31),
+) -> DataFrame:
+    """Days without a complete answer per watched symbol, as ranges ``date_from, date_to`` to request again.
+
+    An answer completes the days of its range that had ended (in UTC) when it was requested; an
+    earlier one may lack a day's last articles. An empty answer counts.
+    """
+    first, last = F.lit(first_day), F.lit(last_day)
+    answers = ok_responses(fetches(spark, data_dir).where(F.col("symbol").isin(*symbols)))
+    start = F.greatest(F.col("date_from").cast("date"), first)
+    end = F.least(F.col("date_to").cast("date"), last, F.date_sub(utc_day_of_ts("requested_at"), 1))
+    spans = answers.select("symbol", start.alias("start"), end.alias("end")).where("start <= end").distinct()
+    covered = spans.select("symbol", F.explode(F.sequence("start", "end")).alias("day")).distinct()
+    wanted = spark.range(1).select(F.explode(F.array(*map(F.lit, symbols))).alias("symbol"), F.sequence(first, last).alias("days"))
+    missing = wanted.select("symbol", F.explode("days").alias("day")).distinct().join(covered, ["symbol", "day"], "left_anti")
+    # Days in a row keep the same distance to their number.
+    nth = F.row_number().over(Window.partitionBy("symbol").orderBy("day"))
+    ranges = missing.withColumn("run", F.date_sub("day", nth)).groupBy("symbol", "run")
+    return ranges.agg(F.min("day").alias("date_from"), F.max("day").alias("date_to")).drop("run")
