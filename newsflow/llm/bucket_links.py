@@ -1,84 +1,99 @@
 """Links between similar texts that meet in buckets, complete up to connected components.
 
 Comparing all members of a bucket is too much for large groups, and not needed: two texts of
-one class need no comparison of their own. Members are first compared with a few leaders of their
-bucket, twice, which unites groups of near copies. What is still open then are mostly texts that
-share a passage, or an original, but too little else. A text can only have in common with another what
-occurs in other open texts at all. Where that is too little, the pair can't be similar; every other
-pair of members in different classes is compared.
+one class need no comparison of their own. Every member is first compared with the leader of its
+bucket, which unites an original with its copies; members left outside the leader's class are
+compared with a few others of them. What is still apart is judged by how it differs from the leader:
+two texts are as alike as their differences from a third text are. So only members that share enough of
+these differences can be similar, and only they are compared. Members that differ from the leader each in its own way
+never meet, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.llm.tables import stored
 from newsflow.operators.components import linked_components
 
-LEADER_ORDERS = 3
-BLOCK = 200
+OTHERS = 3
 
 
-def _with_leaders(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Every member beside the leaders of its buckets, each pair ``a, b`` once."""
-    return (
-        members.join(leaders, "bucket")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-        .select("id", F.explode("leaders").alias("leader"))
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .where("a != b")
-        .distinct()
+def _pairs(df: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair ``a, b`` of two different ids once."""
+    return df.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).where("a != b").distinct()
+
+
+def _open_groups(led: DataFrame, links: DataFrame) -> DataFrame:
+    """Members ``leader, id, class, outside`` of the leaders whose members are still in several classes.
+    ``outside`` tells that a member isn't in its leader's class."""
+    classes = linked_components(links)
+    of = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
+    classed = (
+        led.join(of("id"), "id", "left")
+        .join(of("leader"), "leader", "left")
+        .select("leader", "id", F.coalesce("id_class", "id").alias("class"), F.coalesce("leader_class", "leader").alias("home"))
+        .select("leader", "id", "class", (F.col("class") != F.col("home")).alias("outside"))
     )
+    mixed = classed.groupBy("leader").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    return classed.join(mixed.select("leader"), "leader")
 
 
-def _across_classes(members: DataFrame, least: float) -> DataFrame:
-    """Every pair ``a, b`` of members that share a bucket but not a class, and could reach the similarity ``least``.
+def _with_others(groups: DataFrame) -> DataFrame:
+    """Every member outside its leader's class beside a few others of them."""
+    outside = groups.where("outside")
+    picks = [F.max_by(F.struct("id", "class"), F.xxhash64("id", F.lit(k))) for k in range(OTHERS)]
+    others = outside.groupBy("leader").agg(F.array_distinct(F.array(*picks)).alias("others"))
+    beside = outside.join(others, "leader").select("id", "class", F.explode("others").alias("other"))
+    return _pairs(beside.where("class != other.class").select("id", F.col("other.id").alias("other")), "id", "other")
 
-    ``members`` has ``id, bucket, class, n``, the text's ``size`` and how much of it was ``seen`` elsewhere. Buckets are
-    joined in blocks of limited size.
-    """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = members.where(F.col("seen") >= least * F.col("size") - 1e-6).withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id"), blocks).cast("int")})
-    side = lambda end, *dealt: own.select("bucket", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "size", "seen")], *dealt)
-    left = side("a", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    right = side("b", F.col("own").alias("j"), F.explode(F.sequence(F.lit(0), "own")).alias("i"))
-    enough = F.least("seen_a", "seen_b") >= least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    pairs = left.join(right, ["bucket", "i", "j"]).where((F.col("class_a") != F.col("class_b")) & enough)
-    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
+def _alike_differences(parts: DataFrame, least: float, purpose: str) -> DataFrame:
+    """Every pair ``a, b`` of members of one leader, but of different classes, that could reach the similarity ``least``.
 
-def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold several classes: ``id, bucket, class, n``."""
-    classes = linked_components(links).withColumnRenamed("node", "id")
-    classed = members.select("id", "bucket").join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
-    mixed = classed.groupBy("bucket").agg(F.count("id").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    return classed.join(mixed.select("bucket", "n"), "bucket")
+    ``parts`` has a row for each part in which a member differs from its leader: ``leader, id, class, outside, size, differ, kind,
+    part``, with the sizes of the text and of its difference; ``kind`` is 0 for parts that only the member has, 1 for those
+    that only the leader has. A row of kind 2 marks members that hardly differ.
+
+    Of two similar texts, the differences have at least ``(differ_a + differ_b - apart * (size_a + size_b)) / 2`` parts in
+    common. In an order that is the same for both, rarest first, the first common part must have that many behind it.
+    """
+    apart = (1 - least) / (1 + least)
+    keys = ["leader", "kind", "part"]
+    # One of two members in different classes is outside the leader's class, so their common parts occur there.
+    shared = parts.groupBy(*keys).agg(F.count("id").alias("n"), F.max("outside").alias("met")).where("n > 1 and met").drop("met")
+    behind = Window.partitionBy("leader", "id").orderBy(F.desc("n"), "part", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = [F.sum((F.col("kind") == k).cast("int")).over(behind).alias(f"rest{k}") for k in (0, 1)]
+    enough = F.col("rest0") + F.col("rest1") >= F.col("differ") - (1 - least) / least * F.col("size") - 1e-6
+    ranked = stored(parts.join(shared, keys).select("*", *rest).where((F.col("kind") == 2) | enough).drop("n"), f"{purpose}-differences")
+    side = lambda df, end: df.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "size", "differ", "rest0", "rest1")])
+    common = F.when(F.col("kind") == 2, 0).otherwise(F.least("rest0_a", "rest0_b") + F.least("rest1_a", "rest1_b"))
+    needed = (F.col("differ_a") + F.col("differ_b") - apart * (F.col("size_a") + F.col("size_b"))) / 2
+    met = side(ranked.where("outside"), "a").join(side(ranked, "b"), keys).where((F.col("class_a") != F.col("class_b")) & (common >= needed - 1e-6))
+    return _pairs(met, "id_a", "id_b")
 
 
 def bucket_links(
-    members: DataFrame, similar: Callable[[DataFrame], DataFrame], seen: Callable[[DataFrame], DataFrame], least: float, purpose: str
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame], differences: Callable[[DataFrame], DataFrame], least: float, purpose: str
 ) -> DataFrame:
     """Pairs ``a, b`` of similar texts. Any two similar texts that share a bucket are connected by them.
 
     ``members`` has ``id, bucket, n``, the size of the bucket; ``similar`` keeps the pairs ``a, b`` whose common part is at
-    least ``least`` of both texts together; ``seen`` gives for some ids ``id, size, seen``: a text's parts, and those of them that
-    other texts among the ids have, too. ``purpose`` names the intermediate tables.
+    least ``least`` of both texts together; ``differences`` gives the parts in which members ``leader, id, class, outside``
+    differ from their leader, as ``_alike_differences`` takes them. ``purpose`` names the intermediate tables.
     """
-    spread = members.groupBy("id").agg(F.sum("n").alias("spread"))
-    orders = lambda start: [F.max_by("id", F.xxhash64("id", F.lit(start + k))) for k in range(LEADER_ORDERS)]
     # The member whose buckets are largest is, in a group of edited copies, the original.
-    leaders = members.join(spread, "id").groupBy("bucket").agg(F.array_distinct(F.array(F.max(F.struct("spread", "id"))["id"], *orders(0))).alias("leaders"))
-    links = stored(similar(stored(_with_leaders(members, leaders), f"{purpose}-pairs")), f"{purpose}-links")
+    spread = members.groupBy("id").agg(F.sum("n").alias("spread"))
+    leaders = members.join(spread, "id").groupBy("bucket").agg(F.max(F.struct("spread", "id"))["id"].alias("leader"))
+    led = stored(members.join(leaders, "bucket").where("id != leader").select("leader", "id").distinct(), f"{purpose}-led")
+    links = stored(similar(_pairs(led, "leader", "id")), f"{purpose}-links")
 
-    left = stored(_open_members(members, links), f"{purpose}-open")
-    leaders = left.groupBy("bucket").agg(F.array_distinct(F.array(*orders(LEADER_ORDERS))).alias("leaders"))
-    links = links.unionByName(stored(similar(stored(_with_leaders(left, leaders), f"{purpose}-pairs")), f"{purpose}-links")).distinct()
+    others = stored(_with_others(_open_groups(led, links)), f"{purpose}-pairs")
+    links = links.unionByName(stored(similar(others), f"{purpose}-links")).distinct()
 
-    left = stored(_open_members(left, links), f"{purpose}-open")
-    shares = stored(seen(left.select("id").distinct()), f"{purpose}-shares")
-    pairs = stored(_across_classes(left.join(shares, "id"), least), f"{purpose}-pairs")
+    parts = stored(differences(_open_groups(led, links)), f"{purpose}-parts")
+    pairs = stored(_alike_differences(parts, least, purpose), f"{purpose}-pairs")
     return links.unionByName(stored(similar(pairs), f"{purpose}-links"))

@@ -8,8 +8,8 @@ band meet in a bucket. At a similarity of 0.8 a pair misses all 20 bands less th
 10,000 times.
 
 Large groups of near copies don't produce all their pairs: members of a bucket are compared
-with a few leaders first, and then with each other only where they are in different classes and
-enough of both texts occurs in other texts at all. A pair is a link when the shingles that both texts hold in the same order make up at least
+with its leader first, and then with each other only where they are in different classes and
+differ from the leader in much the same way. A pair is a link when the shingles that both texts hold in the same order make up at least
 ``similarity`` of all their shingles. Classes are the connected components of links.
 
 Equal texts share one digest; only one of them is compared with other texts.
@@ -150,15 +150,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bands = []
+            bands, tags = [], []
             for text in batch["text"]:
-                labelled = occurrence_labelled(shingle_hashes(word_hashes(text), WIDTH))
-                bands.append(band_keys(labelled).view(np.int64) if len(labelled) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": batch["digest"], "bands": bands})
+                shingles = shingle_hashes(word_hashes(text), WIDTH)
+                bands.append(band_keys(occurrence_labelled(shingles)).view(np.int64) if len(shingles) else None)
+                tags.append((shingles >> np.uint64(40)).astype("<u4").tobytes())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": batch["digest"], "bands": bands, "tags": tags})
 
     digest = F.unhex(F.sha2("text", 256))
     sketched = stored(
-        docs.select("doc_id", "text", digest.alias("digest")).mapInPandas(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, bands array<long>"),
+        docs.select("doc_id", "text", digest.alias("digest")).mapInPandas(sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, bands array<long>, tags binary"),
         "near-duplicate-sketches",
     )
     # One document stands for all with its digest; the smallest id does.
@@ -167,7 +168,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "near-duplicate-buckets")
-    links = stored(bucket_links(members, *_comparer(docs, members, similarity), similarity, "near-duplicate"), "near-duplicate-links")
+    links = stored(bucket_links(members, *_comparer(sketched, members, similarity), similarity, "near-duplicate"), "near-duplicate-links")
     classes = linked_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("node").alias("links"))
     linked = classes.join(ends, "node", "left").withColumnRenamed("node", "id")
@@ -175,40 +176,38 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return sketched.select("doc_id", "digest").join(by_text, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("links").alias("links"))
 
 
-def _comparer(docs: DataFrame, members: DataFrame, similarity: float) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Two functions: one keeps the pairs ``a, b`` of members whose texts are similar enough, one counts
-    the shingles of some members, ``size``, and those that others of them have too, ``seen``."""
-
-    @F.pandas_udf("binary")
-    def shingle_tags(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: (shingle_hashes(word_hashes(t), WIDTH) >> np.uint64(40)).astype("<u4").tobytes())
+def _comparer(sketched: DataFrame, members: DataFrame, similarity: float) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
+    """Two functions: one keeps the pairs ``a, b`` of members whose texts are similar enough, one gives
+    the shingles in which members differ from their leader."""
+    read = lambda x: np.frombuffer(x, "<u4")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        read = lambda x: np.frombuffer(x, "<u4")
         return pd.Series([are_similar(read(a), read(b), similarity) for a, b in zip(left, right)])
 
     @F.pandas_udf("array<long>")
-    def labelled(tags: pd.Series) -> pd.Series:
-        return tags.map(lambda t: occurrence_labelled(mix(np.frombuffer(t, "<u4") * _SPREAD)).view(np.int64))
-
-    def seen(ids: DataFrame) -> DataFrame:
-        chosen = ids.join(tags.withColumnRenamed("doc_id", "id"), "id")
-        only = chosen.select("id", F.explode(labelled("tags")).alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("id").alias("n")).where("n = 1")
-        size = (F.length("tags") / 4).cast("long")
-        return chosen.select("id", size.alias("size")).join(only.groupBy("id").agg(F.count("n").alias("own")), "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("seen"))
+    def missing(left: pd.Series, right: pd.Series) -> pd.Series:
+        labelled = lambda x: occurrence_labelled(mix(read(x) * _SPREAD))
+        return pd.Series([np.setdiff1d(labelled(a), labelled(b), assume_unique=True).view(np.int64) for a, b in zip(left, right)])
 
     # One plan at every size: shingles are dealt by document, never joined to a broadcast list.
     wanted = members.select(F.col("id").alias("doc_id")).distinct().hint("merge")
-    tags = docs.select("doc_id", shingle_tags("text").alias("tags")).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    tags = stored(tags, "near-duplicate-shingles")
-    compare = lambda pairs: (
-        pairs.join(tags.select(F.col("doc_id").alias("a"), F.col("tags").alias("left")), "a")
-        .join(tags.select(F.col("doc_id").alias("b"), F.col("tags").alias("right")), "b")
-        .where(similar("left", "right"))
-        .select("a", "b")
-    )
-    return compare, seen
+    tags = stored(sketched.select("doc_id", "tags").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-shingles")
+    of = lambda name, column: tags.select(F.col("doc_id").alias(name), F.col("tags").alias(column))
+    compare = lambda pairs: pairs.join(of("a", "left"), "a").join(of("b", "right"), "b").where(similar("left", "right")).select("a", "b")
+
+    def differences(led: DataFrame) -> DataFrame:
+        both = led.join(of("id", "own"), "id").join(of("leader", "lead"), "leader")
+        size = lambda column: (F.length(column) / 4).cast("long")
+        sized = both.select("leader", "id", "class", "outside", size("own").alias("size"), size("lead").alias("lead"), missing("own", "lead").alias("new"), missing("lead", "own").alias("gone"))
+        sized = sized.withColumn("differ", F.size("new") + F.size("gone"))
+        row = lambda kind, part: F.struct(F.lit(kind).alias("kind"), part.cast("long").alias("part"))
+        close = F.col("differ") <= (1 - similarity) / (1 + similarity) * (F.col("size") + F.col("lead")) + 1e-6
+        mark = F.when(close, F.array(row(2, F.lit(0)))).otherwise(F.array().cast("array<struct<kind:int,part:bigint>>"))
+        parts = F.concat(F.transform("new", lambda x: row(0, x)), F.transform("gone", lambda x: row(1, x)), mark)
+        return sized.select("leader", "id", "class", "outside", "size", "differ", F.explode(parts).alias("row")).select("*", "row.*").drop("row")
+
+    return compare, differences
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,39 @@ def test_texts_that_share_a_long_passage_are_left_apart(docs):
     copy = texts[7].replace(texts[7].split()[3], "changed")
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs([*texts, copy])).collect()}
     assert got == {i: i for i in range(300)} | {300: 7}
+
+
+def test_texts_around_a_large_group_of_copies_are_not_compared_with_all_of_it(docs, monkeypatch):
+    from newsflow.llm import bucket_links
+
+    compared = []
+    keep = bucket_links.stored
+
+    def counted(df, purpose):
+        table = keep(df, purpose)
+        if purpose.endswith(("-led", "-pairs")):
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(bucket_links, "stored", counted)
+    rng = random.Random(5)
+    base = _text(rng, 150)
+
+    def without(n):
+        gone = set(rng.sample(range(150), n))
+        return " ".join(w for i, w in enumerate(base) if i not in gone)
+
+    texts = [" ".join(base)] + [without(1) for _ in range(300)] + [without(6) for _ in range(150)]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(texts)).collect()}
+    assert all(got[i] == 0 for i in range(301))
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_moved_parts_meet_their_own_copies(docs):
+    rng = random.Random(6)
+    base = _text(rng, 400)
+    moved = base[200:] + base[:200]
+    edit = lambda words, at: " ".join([*words[:at], "edited", *words[at + 1 :]])
+    texts = [" ".join(base), *[edit(base, 10 * k) for k in range(20)], *[edit(moved, 10 * k + 5) for k in range(8)]]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(texts)).collect()}
+    assert got == {i: 0 if i < 21 else 21 for i in range(29)}
