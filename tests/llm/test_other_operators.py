@@ -5,12 +5,13 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from newsflow.llm.fingerprints import fingerprint_edits, similar_documents
 from newsflow.llm.licenses import find_licenses, known_digests
 from newsflow.llm.ngram_scores import predictability
-from newsflow.llm.text_search import best_matches
+from newsflow.llm.text_search import Numbers, best_matches
 from newsflow.llm.url_reputation import judge_pages
 
 
@@ -99,6 +100,21 @@ def test_search_matches_scoring_everything(docs, odd_texts, monkeypatch):
     assert best_matches(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_rows_of_a_search_are_small():
+    rng = np.random.default_rng(3)
+    common, rare = rng.integers(-(2**62), 2**62, 5000), rng.integers(-(2**62), 2**62, 100)
+    texts = [np.sort(np.append(rng.choice(common, 200, replace=False), rare[i])) for i in range(100)]
+    words, sizes = np.concatenate([*texts, rare[:0]]), np.array([len(t) for t in texts] + [0])
+    packed = Numbers(common, np.ones(5000)).pack(words, sizes, np.arange(len(words), dtype="<u4"))
+    assert sum(map(len, packed["numbers"] + packed["others"])) < 0.3 * words.nbytes
+    for i, text in enumerate(texts):
+        numbers, others = np.frombuffer(packed["numbers"][i], "<u2"), np.frombuffer(packed["others"][i], np.int64)
+        assert sorted([*common[numbers], *others]) == text.tolist() and others.tolist() == [rare[i]]
+        values = np.frombuffer(packed["number_values"][i] + packed["other_values"][i], "<u4")
+        assert words[values].tolist() == [*common[numbers], *others]
+    assert packed["numbers"][-1] == packed["others"][-1] == b""
+
+
 def test_licences_in_any_spelling(spark, docs, odd_texts):
     from newsflow.llm.licenses import MIT_TEXT
 
