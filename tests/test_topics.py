@@ -14,6 +14,7 @@ from newsflow.plans.topic_reports import topic_read_from_time
 from newsflow.sources import collections
 from newsflow.sources.topics import publish, read_topic
 from newsflow.streaming.drain import landed, start_drain
+from newsflow.streaming import reports
 from newsflow.streaming.reports import streaming_screener_latest
 
 NOON = dt.datetime(2024, 1, 25, 12, tzinfo=dt.timezone.utc)
@@ -104,3 +105,29 @@ def test_latest_snapshots_are_kept_in_an_updated_table(spark, tmp_path):
     _write_log(spark, data, "market_screen", [(0, 2, 4, poll("a")), (0, 3, 2, {"meta": {"list": "b"}}), (0, 4, 9, {"meta": 1})])
     assert latest() == {"a": (1, 0, 2), "b": (0, 3, None)}
     assert latest() == {"a": (1, 0, 2), "b": (0, 3, None)}
+
+
+def test_messages_without_a_list_leave_the_latest_snapshots_alone(spark, tmp_path):
+    data, store = str(tmp_path / "data"), str(tmp_path / "store")
+    odd = [[1], "a", None, {}, {"meta": None}, {"meta": [{"list": "a"}]}, {"meta": {"list": 1}}, {"meta": {"list": None}}, {"meta": {}}]
+    _write_log(spark, data, "market_screen", [(0, i, 9, doc) for i, doc in enumerate(odd)])
+    assert streaming_screener_latest(spark, data, store).count() == 0
+    found = [(1, 0, 5, {"meta": {"list": ""}, "quotes": "none"}), (1, 1, 5, {"meta": {"list": "a"}, "quotes": [None]})]
+    _write_log(spark, data, "market_screen", [*found, (1, 2, 9, {"meta": "a"})])
+    latest = streaming_screener_latest(spark, data, store).collect()
+    assert sorted((r.list, r.offset, r.n_quotes) for r in latest) == [("", 0, None), ("a", 1, 1)]
+
+
+def test_no_filter_parses_screener_messages(spark, tmp_path, monkeypatch):
+    data, plans = str(tmp_path / "data"), []
+    _write_log(spark, data, "market_screen", [(0, 0, 5, {"meta": {"list": "a"}})])
+
+    def planned(spark, stream, name, handle, root):
+        merged = reports._latest_per_list(stream)
+        plans.append(spark._jvm.PythonSQLUtils.explainString(merged._jdf.queryExecution(), "simple"))
+
+    monkeypatch.setattr(reports, "topic_stream", lambda spark, path, topic: read_topic(spark, path, topic))
+    monkeypatch.setattr(reports, "run_stream", planned)
+    streaming_screener_latest(spark, data, str(tmp_path / "store"))
+    filters = [line for line in plans[0].splitlines() if "Filter" in line]
+    assert "parseJson" in plans[0] and filters and not any("parseJson" in line for line in filters)
