op12_conversation_repair: trim only texts that end in white space

Symptom: Finding how each turn ends took more CPU than shuffling and sorting the turns.
Evidence: Trimming a set of characters and taking the last character both walk through the whole text, several times a turn; 177 JVM CPU seconds a GB over 0.05 GB, 270 CPU seconds a GB in all.
Fix: The end of a text is compared directly, and only a text that ends in white space is trimmed first.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 171 -> 154 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 387 -> 237 s, shuffle 1.54 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 278 -> 211 MB; with hot keys, at 0.6 GB of input CPU 166 -> 155 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -169,6 +170,11 @@ class Repair:
         node.turn = None
 
 
+def _ends_in(text: Column | str, characters: str) -> Column:
+    """Whether the last character of ``text`` is one of ``characters``."""
+    return reduce(Column.__or__, [F.endswith(text, F.lit(c)) for c in characters])
+
+
 def turn_faults(turns: DataFrame) -> DataFrame:
     """Turns dealt by conversation, with ``fault``: the first of ``blank`` (only white space), ``duplicate``
     (role and text occurred earlier) and ``truncated`` (doesn't end a sentence) that applies, else null.
@@ -179,9 +185,10 @@ def turn_faults(turns: DataFrame) -> DataFrame:
     clean = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]).repartition("conv_id")
     # Dealing by conversation already brings equal turns together, so this only sorts.
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
-    end = F.substring(F.rtrim("text", F.lit(_SPACE)), -1, 1)
+    # Trimming reads the whole text, so only a text that ends in white space is trimmed.
+    trimmed = F.when(_ends_in("text", _SPACE), F.rtrim("text", F.lit(_SPACE))).otherwise(F.col("text"))
     return clean.withColumn("copy", copy).withColumn(
-        "fault", F.when(end == "", "blank").when(F.col("copy") > 1, "duplicate").when(~end.isin(".", "!", "?"), "truncated")
+        "fault", F.when(trimmed == "", "blank").when(F.col("copy") > 1, "duplicate").when(~_ends_in(trimmed, ".!?"), "truncated")
     )
 
 

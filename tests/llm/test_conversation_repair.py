@@ -106,3 +106,10 @@ def test_repaired_turns_are_numbered(spark):
     rows = [("x", 0, "user", "Hi."), ("x", 1, "user", "Oh."), ("x", 2, "user", "Hi.")]
     got = repair_turns(turn_faults(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"))).collect()
     assert [tuple(r) for r in got] == [("x", 0, "K", 0, "user", "Hi."), ("x", 1, "R", 2, "assistant", "Oh."), ("x", 2, "D", 3, None, None)]
+
+
+def test_how_a_text_ends(spark):
+    ends = {"Hi.": None, "Hi! \t\n\v\f\r": None, "?": None, "a.b": "truncated", "Hi. ": "truncated", "Süß": "truncated", "Hi…\n": "truncated", "": "blank", " \n": "blank", None: "blank"}
+    rows = [(i, 0, "user", text) for i, text in enumerate(ends)]
+    found = turn_faults(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [r.fault for r in sorted(found, key=lambda r: r.conv_id)] == list(ends.values())
