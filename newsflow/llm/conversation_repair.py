op12_conversation_repair: shuffle the texts once for the fault report and the repair

Symptom: All turns with their texts were read, dealt by conversation and sent through a shuffle twice.
Evidence: A filter for ids that aren't null, which comes from the query's join, went down to the turns of the fault report only, so the two shuffles differed and Spark could not reuse one; 102 MB written and 231 CPU seconds a GB over 0.05 GB.
Fix: The result takes its id from the repair, where such a filter stops, and both sides read the same shuffle.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 171 -> 154 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 387 -> 237 s, shuffle 1.54 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 278 -> 211 MB; with hot keys, at 0.6 GB of input CPU 166 -> 155 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -288,7 +288,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     Returns ``conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit, repaired_sha256``.
     """
     faults = turn_faults(turns)
-    summary = repair_summary(repair_turns(faults)).withColumnRenamed("conv_id", "id")
-    report = fault_report(faults)
-    same: Column = report["conv_id"].eqNullSafe(summary["id"])
-    return report.join(summary, same).drop("id")
+    summary = repair_summary(repair_turns(faults))
+    report = fault_report(faults).withColumnRenamed("conv_id", "id")
+    same: Column = summary["conv_id"].eqNullSafe(report["id"])
+    # The id comes from the summary: a caller's filter on it stops at the repair there. On the report's side it would
+    # go down to the turns, and the two sides could no longer share one shuffle of all texts.
+    return report.join(summary, same).select("conv_id", *report.columns[1:], *summary.columns[1:])

@@ -109,7 +109,18 @@ def test_repaired_turns_are_numbered(spark):
 
 
 def test_how_a_text_ends(spark):
-    ends = {"Hi.": None, "Hi! \t\n\v\f\r": None, "?": None, "a.b": "truncated", "Hi. ": "truncated", "Süß": "truncated", "Hi…\n": "truncated", "": "blank", " \n": "blank", None: "blank"}
+    ends = {"Hi.": None, "Hi! \t\n\v\f\r": None, "?": None, "a.b": "truncated", "Hi.\u00a0": "truncated", "Süß": "truncated", "Hi…\n": "truncated", "": "blank", " \n": "blank", None: "blank"}
     rows = [(i, 0, "user", text) for i, text in enumerate(ends)]
     found = turn_faults(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert [r.fault for r in sorted(found, key=lambda r: r.conv_id)] == list(ends.values())
+
+
+def test_texts_are_shuffled_once(spark):
+    """Also below a caller's join, whose filter on the id must not reach one use of the turns alone."""
+    turns = spark.createDataFrame([(1, 0, "user", "Hi.")], "conv_id long, turn long, role string, text string")
+    ids = turns.select("conv_id").distinct()
+    joined = ids.join(repair_conversations(turns), "conv_id", "left")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
