op12_conversation_repair: leave texts out of the fault report's second sort

Symptom: The fault report sorted every turn with its text a second time, only to count gaps and wrong neighbours.
Evidence: Its tasks needed up to 262 MB of sort memory over 0.38 GB of conversations (Spark's event log), the most of the whole query.
Fix: Turns are put in order by number and role; turns that differ in text alone count the same in any order.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 171 -> 154 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 387 -> 237 s, shuffle 1.54 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 278 -> 211 MB; with hot keys, at 0.6 GB of input CPU 166 -> 155 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -195,7 +195,8 @@ def turn_faults(turns: DataFrame) -> DataFrame:
 def fault_report(faults: DataFrame) -> DataFrame:
     """Per conversation of ``turn_faults``: missing turn numbers (``gaps``), turns by fault, and neighbours whose
     roles can't follow each other (``illegal``)."""
-    ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # Turns that differ in text alone count the same in any order, so texts needn't be sorted along.
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "role")
     initial = F.substring("role", 1, 1)
     pair = F.concat(F.lag(initial).over(ordered), initial)
     first_of_number = F.col("turn").isNotNull() & ~F.lag("turn").over(ordered).eqNullSafe(F.col("turn"))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from newsflow.llm.conversation_repair import Repair, repair_conversations, repair_turns, turn_faults
+from newsflow.llm.conversation_repair import Repair, fault_report, repair_conversations, repair_turns, turn_faults
 
 LEGAL = {"": "su", "s": "u", "u": "a", "a": "u"}
 NAMES = {"u": "user", "a": "assistant"}
@@ -124,3 +124,11 @@ def test_texts_are_shuffled_once(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
     assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
+
+
+def test_the_fault_report_sorts_texts_only_to_find_duplicates(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "Hi."), (1, 0, "user", "Oh."), (1, 0, "user", "Hi.")], "conv_id long, turn long, role string, text string")
+    report = fault_report(turn_faults(turns))
+    assert [tuple(r) for r in report.collect()] == [(1, 0, 0, 1, 0, 2)]
+    plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert sum("Sort [" in line and "text#" in line for line in plan.splitlines()) == 1
