op12_conversation_repair: work out each step of the search once

Symptom: Searching the cheapest edits took most of the Python time, more than moving the texts.
Evidence: For every turn all ways to go on were priced, pruned and sorted anew, though only the differences in cost between the few surviving edits matter; 85 Python CPU seconds a GB over 0.05 GB.
Fix: A step is now a function of those differences, the role and whether the text is cut off. There are 568 such steps, and each is computed once and remembered.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 171 -> 154 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 387 -> 237 s, shuffle 1.54 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 278 -> 211 MB; with hot keys, at 0.6 GB of input CPU 166 -> 155 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +58,31 @@ def _moves(initial: str) -> list[tuple[str, str, int, str]]:
     return [(*ends, *way) for ends, way in best.items()]
 
 
+_MOVES = {i: _moves(i) for i in ("s", "u", "a", "")}
+
+
+@cache
+def _step(survivors: tuple[tuple[str, int], ...], initial: str, extra: int) -> tuple[tuple[tuple[str, int], ...], list[tuple[int, str]]]:
+    """Survivors after a turn that may stay, and for each the number of the survivor it goes on from and its new edits.
+
+    ``survivors`` are states and costs, in the order of their edits as text. No survivor's edits begin another's,
+    so that order never changes later. Costs count from the cheapest: ``OUTDONE`` keeps them close together, so
+    few cases exist and each is worked out once.
+    """
+    best = {state: (cost + PRICE[DELETE], rank, DELETE) for rank, (state, cost) in enumerate(survivors)}
+    ranks = {state: rank for rank, (state, _) in enumerate(survivors)}
+    for state, to, price, edits in _MOVES[initial]:
+        if state in ranks:
+            way = (survivors[ranks[state]][1] + price + extra, ranks[state], edits)
+            best[to] = min(best.get(to, way), way)
+    for state, other, price in OUTDONE:
+        if state in best and other in best and best[state][0] > best[other][0] + price:
+            del best[state]
+    order = sorted(best, key=lambda state: best[state][1:])
+    least = min(cost for cost, _, _ in best.values())
+    return tuple((state, best[state][0] - least) for state in order), [best[state][1:] for state in order]
+
+
 class _Edits:
     """A node of the back-pointer tree: the edits since the node before it."""
 
@@ -76,14 +101,11 @@ class Repair:
     turn, where ``edits`` also names the deletions before it; deletions at the end have no role.
     """
 
-    _MOVES = {i: _moves(i) for i in ("s", "u", "a", "")}
-
     def __init__(self) -> None:
         self.root = _Edits(None, "", None)
         self.root.references = 1
-        # Per state: cost, rank among the survivors' edits as text, node. No survivor's edits begin
-        # another's, so their order never changes later and one number stands for the whole text.
-        self.survivors = {"": (0, 0, self.root)}
+        self.survivors = (("", 0),)  # as ``_step`` takes them
+        self.tips = [self.root]  # the node of each
         self.state = ""  # of the settled part
         self.deleted = 0  # turns deleted by all survivors since their last nodes
         self.open = ""  # settled deletions that wait for a turn
@@ -93,47 +115,32 @@ class Repair:
             self.deleted += 1
             return []
         extra = TRUNCATED_PRICE if truncated else 0
-        gone, self.deleted = DELETE * self.deleted, 0
-        best = {state: (cost + PRICE[DELETE], rank, DELETE, node) for state, (cost, rank, node) in self.survivors.items()}
-        for state, to, price, edits in self._MOVES[role[:1] if role[:1] in ("s", "u", "a") else ""]:
-            if state in self.survivors:
-                cost, rank, node = self.survivors[state]
-                way = (cost + price + extra, rank, edits, node)
-                if to not in best or way[:3] < best[to][:3]:
-                    best[to] = way
-        for state, other, price in OUTDONE:
-            if state in best and other in best and best[state][0] > best[other][0] + price:
-                del best[state]
-        before = [node for _, _, node in self.survivors.values()]
-        order = sorted(best, key=lambda state: best[state][1:3])
-        self.survivors = {}
-        for rank, state in enumerate(order):
-            cost, _, edits, node = best[state]
-            tip = _Edits(node, gone + edits, (role, text, extra))
-            tip.references = 1
-            self.survivors[state] = (cost, rank, tip)
-        for node in before:
-            self._release(node)
-        return self._settled()
+        self.survivors, ways = _step(self.survivors, role[:1] if role[:1] in _MOVES else "", extra)
+        return self._go_on(ways, (role, text, extra))
 
     def finish(self) -> list[tuple]:
         """Close the conversation with the inserts it still needs."""
-        gone, self.deleted = DELETE * self.deleted, 0
         ends = []
-        for state, (cost, rank, node) in self.survivors.items():
+        for rank, (state, cost) in enumerate(self.survivors):
             inserts = "" if state in COMPLETE else INSERT if state == "u" else INSERT * 2
-            ends.append((cost + PRICE[INSERT] * len(inserts), rank, inserts, node))
-        _, _, inserts, node = min(ends, key=lambda end: end[:3])
-        tip = _Edits(node, gone + inserts, None)
-        tip.references = 1
-        for _, _, other in self.survivors.values():
-            self._release(other)
-        self.survivors = {"": (0, 0, tip)}
-        out = self._settled()
+            ends.append((cost + PRICE[INSERT] * len(inserts), rank, inserts))
+        out = self._go_on([min(ends)[1:]], None)
         if self.open:
             out.append((self.open, PRICE[DELETE] * len(self.open), None, None))
         return out
 
+    def _go_on(self, ways: list[tuple[int, str]], turn: tuple[str, str, int] | None) -> list[tuple]:
+        """Add a node for each of ``ways``, as ``_step`` gives them, and return what that settles."""
+        gone, self.deleted = DELETE * self.deleted, 0
+        before, self.tips = self.tips, []
+        for rank, edits in ways:
+            tip = _Edits(before[rank], gone + edits, turn)
+            tip.references = 1
+            self.tips.append(tip)
+        for node in before:
+            self._release(node)
+        return self._settled()
+
     @staticmethod
     def _release(node: _Edits) -> None:
         node.references -= 1
@@ -145,7 +152,7 @@ class Repair:
         """Repaired turns up to the last node that all survivors share; it becomes the root."""
         if self.root.references > 1:
             return []
-        path, node = [], next(iter(self.survivors.values()))[2]
+        path, node = [], self.tips[0]
         while node is not self.root:
             path.append(node)
             node = node.before

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from newsflow.llm.conversation_repair import Repair, fault_report, repair_conversations, repair_turns, turn_faults
+from newsflow.llm.conversation_repair import Repair, _step, fault_report, repair_conversations, repair_turns, turn_faults
 
 LEGAL = {"": "su", "s": "u", "u": "a", "a": "u"}
 NAMES = {"u": "user", "a": "assistant"}
@@ -64,6 +64,17 @@ def test_settled_turns_leave_at_once_and_long_ties_stay_exact():
     assert [(r[0][:1], r[0][-1], r[2]) for r in out] == [("K", "K", "user"), ("D", "K", "assistant")] and len(out[1][0]) == 50_001
 
 
+def test_few_steps_exist():
+    start = (("", 0),)
+    seen, waiting = {start}, [start]
+    while waiting and len(seen) < 1000:
+        now = waiting.pop()
+        after = {_step(now, initial, extra)[0] for initial in ("s", "u", "a", "") for extra in (0, 1)} - seen
+        seen |= after
+        waiting += after
+    assert not waiting
+
+
 def _report(turns):
     """What ``repair_conversations`` should say about the turns ``(turn, role, text)`` of one conversation."""
     turns = sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1] or "", t[2] or ""))
