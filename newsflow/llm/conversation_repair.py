op12_conversation_repair: turn columns of texts into Python values through NumPy

Symptom: Reading the turns into Python, once for the repair and once for its summary, took about half of the Python time.
Evidence: pyarrow's to_pylist makes an object for each value before it makes the Python value; 74 Python CPU seconds a GB over 0.05 GB, 182 CPU seconds a GB in all.
Fix: All columns but the conversation's id, which may be a null number, go through NumPy.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 171 -> 154 s, shuffle 0.15 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 387 -> 237 s, shuffle 1.54 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 278 -> 211 MB; with hot keys, at 0.6 GB of input CPU 166 -> 155 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -219,6 +219,13 @@ def fault_report(faults: DataFrame) -> DataFrame:
     )
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of a batch whose first column is the conversation. Texts go through NumPy, which is much faster than
+    ``to_pylist``; only the first column may hold numbers that are null."""
+    conv_id, *others = batch.columns
+    return zip(conv_id.to_pylist(), *(c.to_numpy(zero_copy_only=False).tolist() for c in others))
+
+
 def repair_turns(faults: DataFrame) -> DataFrame:
     """Repaired turns of every conversation, in order: ``conv_id, place, edits, cost, role, text``.
 
@@ -247,7 +254,7 @@ def repair_turns(faults: DataFrame) -> DataFrame:
         for batch in batches:
             if schema is None:
                 schema = pa.schema([("conv_id", batch.schema.field("conv_id").type), ("place", pa.int64()), ("edits", pa.string()), ("cost", pa.int64()), ("role", pa.string()), ("text", pa.string())])
-            for conv_id, role, text, fault in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, role, text, fault in _rows(batch):
                 if repair is None or conv_id != now:
                     if repair is not None:
                         keep(repair.finish())
@@ -272,7 +279,7 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             schema = schema or pa.schema([("conv_id", batch.schema.field("conv_id").type), ("cost", pa.int64()), ("audit", pa.string()), ("repaired_sha256", pa.string())])
-            for conv_id, place, edits, price, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, place, edits, price, role, text in _rows(batch):
                 if place == 0:
                     if audit is not None:
                         done.append((now, cost, "".join(audit), digest.hexdigest()))
